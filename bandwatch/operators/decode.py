@@ -46,13 +46,18 @@ def decode_reading_columns(records: DataFrame, keep: list[str] | None = None) ->
     )
 
 
-def decode_readings(records: DataFrame) -> DataFrame:
+def decode_readings(records: DataFrame, where: Column | None = None) -> DataFrame:
     """One typed reading per distinct record (topic, partition, offset): rows landed twice
-    count once, resent copies at new offsets stay.
+    count once, resent copies at new offsets stay. An optional condition on the decoded
+    columns is applied before copies are removed (copies decode alike, so the result is the
+    same), which keeps the rows it drops out of the shuffle.
 
     Columns: topic, partition, offset, id, temperature, humidity, event_time.
     """
-    return decode_reading_columns(records).dropDuplicates(RECORD_KEY)
+    decoded = decode_reading_columns(records)
+    if where is not None:
+        decoded = decoded.where(where)
+    return decoded.dropDuplicates(RECORD_KEY)
 
 
 def decode_alert_columns(records: DataFrame) -> DataFrame:

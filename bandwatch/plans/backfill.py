@@ -36,8 +36,10 @@ HOURLY_SLIDE = "30 minutes"
 
 # Inputs ------------------------------------------------------------------------------------
 
-def readings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_readings(read_records(spark, tables_dir, SENSOR_TABLE))
+def readings_of(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
+    """Distinct decoded readings; `where`, a condition on decoded columns, is applied before
+    copies are removed, so only the rows it keeps are shuffled."""
+    return decode_readings(read_records(spark, tables_dir, SENSOR_TABLE), where)
 
 
 def rules_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,3 +162,40 @@ def reading_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decoded_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed alert records of the three alert topics decoded into typed alerts."""
     return decode_alerts(read_records(spark, tables_dir, ALERT_TABLE))
+
+
+def rebuild_day_alerts(spark: SparkSession, tables_dir: str, destination_path: str,
+                       day_start: str, day_end: str) -> DataFrame:
+    """Recompute the combined alerts of the windows lying inside [day_start, day_end) and
+    replace that day's partition of the combined destination, leaving other days untouched;
+    rerunning gives the same destination. Returns the day's alerts as read back.
+
+    The destination holds JSON alert records under topic=<route>/event_day=<yyyy-MM-dd>.
+    Only readings timed inside the day can fall in a window inside it, so the rest are
+    dropped right after decoding, before any shuffle. Windows crossing either edge are left
+    out. A day without any alert writes nothing, so its old partition, if any, stays.
+    """
+    start, end = F.to_timestamp(F.lit(day_start)), F.to_timestamp(F.lit(day_end))
+    inside = (F.col("event_time") >= start) & (F.col("event_time") < end)
+    windows = window_averages(readings_of(spark, tables_dir, inside)).where(
+        (F.col("win_start") >= start) & (F.col("win_end") <= end))
+    alerts = to_alerts(match_rules(windows, rules_of(spark, tables_dir)))
+    records = encode_alerts(alerts.withColumn("route", F.lit(COMBINED_ROUTE))).withColumn(
+        "event_day", F.lit(day_start[:10]))
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic", "event_day").parquet(destination_path))
+    written = spark.read.parquet(destination_path).where(
+        (F.col("topic") == COMBINED_ROUTE) & (F.col("event_day") == F.lit(day_start[:10])))
+    return decode_alert_columns(written.select(
+        "key", "value", "topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset")
+    )).select(*ALERT_COLUMNS)
+
+
+# The event-time day rebuilt by `alert_backfill_day`, as [start, end) in UTC.
+REBUILD_DAY = ("2025-03-04 00:00:00", "2025-03-05 00:00:00")
+
+
+def alert_backfill_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the combined alerts of one event-time day in a fresh destination."""
+    destination = run_dir(spark, "alert_backfill_day") + "/destination"
+    return rebuild_day_alerts(spark, tables_dir, destination, *REBUILD_DAY)

@@ -233,3 +233,6 @@ SELECT 'building_sensors' AS topic, encode('"' || CAST(id AS VARCHAR) || '"') AS
        || CASE WHEN humidity IS NULL THEN '' ELSE ',"humidity":' || CAST(humidity AS VARCHAR) END
        || ',"event_time":' || CAST(CAST(epoch(event_time) AS BIGINT) AS VARCHAR) || '.000000}' AS value
 FROM readings WHERE id IS NOT NULL AND event_time IS NOT NULL"""
+
+LIVE_READINGS_SQL = _with(_READINGS_CTE) + """
+SELECT id, temperature, humidity, event_time FROM readings"""

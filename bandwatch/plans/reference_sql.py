@@ -8,10 +8,10 @@ written independently of the Spark operators, with plain relational steps.
 from __future__ import annotations
 
 # Distinct sensor records decoded into typed readings.
-_READINGS_CTE = r"""
+READINGS_CTE = r"""
 records AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key,
-         try(decode(value)) AS v, value IS NULL AS value_null
+         try(decode(value)) AS v, value IS NULL AS value_null, "timestamp" AS ingest_ts
   FROM sensor_records
 ),
 valid AS (
@@ -23,7 +23,7 @@ parsed AS (
   FROM valid
 ),
 fields AS (
-  SELECT topic, "partition", "offset", key, value_null, is_object,
+  SELECT topic, "partition", "offset", key, value_null, is_object, ingest_ts,
          TRY_CAST(NULLIF(regexp_extract(try(decode(key)),
                   '^\s*"?\s*([+-]?[0-9]+)\s*"?\s*$', 1), '') AS INTEGER) AS id,
          CASE WHEN is_object AND json_type(v, '$.temperature') IN ('BIGINT', 'UBIGINT')
@@ -43,11 +43,11 @@ readings AS (
   SELECT topic, "partition", "offset", id, temperature, humidity,
          CASE WHEN secs BETWEEN -62135596800 AND 253402300799
               THEN make_timestamp(CAST(trunc(secs) AS BIGINT) * 1000000) END AS event_time,
-         value_null, is_object, key
+         value_null, is_object, key, ingest_ts
   FROM fields
 )"""
 
-_RULES_CTE = r"""
+RULES_CTE = r"""
 rules AS (
   SELECT id,
          NULLIF(CASE WHEN regexp_full_match(trim(humidity_min), '[+-]?[0-9]+')
@@ -63,7 +63,7 @@ rules AS (
 )"""
 
 
-def _windows_cte(length_s: int, slide_s: int) -> str:
+def windows_cte(length_s: int, slide_s: int) -> str:
     per = length_s // slide_s
     return f"""
 timed AS (
@@ -85,7 +85,7 @@ windows AS (
 )"""
 
 
-_MATCHES_CTE = r"""
+MATCHES_CTE = r"""
 matches AS (
   SELECT w.*, r.id AS rule_id, r.code, r.message,
          coalesce(w.avg_temp > r.temperature_min AND w.avg_temp < r.temperature_max, false) AS temp_match,
@@ -95,7 +95,7 @@ matches AS (
     OR (w.avg_hum > r.humidity_min AND w.avg_hum < r.humidity_max)
 )"""
 
-_ROUTED_CTE = r"""
+ROUTED_CTE = r"""
 routed AS (
   SELECT 'output_alerts' AS route, win_start, win_end, avg_temp, avg_hum, code, message FROM matches
   UNION ALL
@@ -105,17 +105,17 @@ routed AS (
 )"""
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
-DECODED_READINGS_SQL = _with(_READINGS_CTE) + """
+DECODED_READINGS_SQL = with_ctes(READINGS_CTE) + """
 SELECT topic, "partition", "offset", id, temperature, humidity, event_time FROM readings"""
 
-RULES_LOAD_SQL = _with(_RULES_CTE) + """
+RULES_LOAD_SQL = with_ctes(RULES_CTE) + """
 SELECT id, humidity_min, humidity_max, temperature_min, temperature_max, code, message FROM rules"""
 
-RULES_VALIDATION_SQL = _with(_RULES_CTE) + """
+RULES_VALIDATION_SQL = with_ctes(RULES_CTE) + """
 SELECT id, code, message,
        coalesce(temperature_min < temperature_max, false) AS temperature_band,
        coalesce(humidity_min < humidity_max, false) AS humidity_band,
@@ -123,34 +123,34 @@ SELECT id, code, message,
          OR coalesce(humidity_min < humidity_max, false) AS can_fire
 FROM rules"""
 
-WINDOW_ASSIGNMENT_SQL = _with(_READINGS_CTE) + """
+WINDOW_ASSIGNMENT_SQL = with_ctes(READINGS_CTE) + """
 SELECT topic, "partition", "offset",
        make_timestamp(((CAST(floor(epoch(event_time) / 30) AS BIGINT) - i) * 30) * 1000000) AS win_start,
        make_timestamp(((CAST(floor(epoch(event_time) / 30) AS BIGINT) - i) * 30 + 60) * 1000000) AS win_end
 FROM readings, range(2) g(i)
 WHERE event_time IS NOT NULL"""
 
-WINDOW_AVERAGES_SQL = _with(_READINGS_CTE, _windows_cte(60, 30)) + """
+WINDOW_AVERAGES_SQL = with_ctes(READINGS_CTE, windows_cte(60, 30)) + """
 SELECT win_start, win_end, avg_temp, avg_hum FROM windows"""
 
-WINDOW_AVERAGES_HOURLY_SQL = _with(_READINGS_CTE, _windows_cte(3600, 1800)) + """
+WINDOW_AVERAGES_HOURLY_SQL = with_ctes(READINGS_CTE, windows_cte(3600, 1800)) + """
 SELECT win_start, win_end, avg_temp, avg_hum FROM windows"""
 
-RULE_MATCHES_SQL = _with(_READINGS_CTE, _windows_cte(60, 30), _RULES_CTE, _MATCHES_CTE) + """
+RULE_MATCHES_SQL = with_ctes(READINGS_CTE, windows_cte(60, 30), RULES_CTE, MATCHES_CTE) + """
 SELECT win_start, rule_id, temp_match, hum_match, code FROM matches"""
 
-ALERT_BACKFILL_SQL = _with(_READINGS_CTE, _windows_cte(60, 30), _RULES_CTE, _MATCHES_CTE) + """
+ALERT_BACKFILL_SQL = with_ctes(READINGS_CTE, windows_cte(60, 30), RULES_CTE, MATCHES_CTE) + """
 SELECT win_start, win_end, avg_temp, avg_hum, code, message FROM matches"""
 
-ALERTS_HOURLY_WINDOWS_SQL = _with(_READINGS_CTE, _windows_cte(3600, 1800), _RULES_CTE, _MATCHES_CTE) + """
+ALERTS_HOURLY_WINDOWS_SQL = with_ctes(READINGS_CTE, windows_cte(3600, 1800), RULES_CTE, MATCHES_CTE) + """
 SELECT win_start, win_end, avg_temp, avg_hum, code, message FROM matches"""
 
-ROUTED_ALERT_BACKFILL_SQL = _with(
-    _READINGS_CTE, _windows_cte(60, 30), _RULES_CTE, _MATCHES_CTE, _ROUTED_CTE) + """
+ROUTED_ALERT_BACKFILL_SQL = with_ctes(
+    READINGS_CTE, windows_cte(60, 30), RULES_CTE, MATCHES_CTE, ROUTED_CTE) + """
 SELECT route, win_start, win_end, avg_temp, avg_hum, code, message FROM routed"""
 
-ALERT_CODE_COUNTS_SQL = _with(
-    _READINGS_CTE, _windows_cte(60, 30), _RULES_CTE, _MATCHES_CTE, _ROUTED_CTE) + """
+ALERT_CODE_COUNTS_SQL = with_ctes(
+    READINGS_CTE, windows_cte(60, 30), RULES_CTE, MATCHES_CTE, ROUTED_CTE) + """
 SELECT route, code, count(*) AS alerts, count(DISTINCT win_start) AS windows
 FROM routed GROUP BY route, code"""
 
@@ -162,10 +162,10 @@ ALERT_STREAM_SQL = ALERT_BACKFILL_SQL + _CLOSED
 
 ROUTED_ALERT_STREAM_SQL = ROUTED_ALERT_BACKFILL_SQL + _CLOSED
 
-TEMPERATURE_ALERTS_SQL = _with(_READINGS_CTE, _windows_cte(60, 30), _RULES_CTE, _MATCHES_CTE) + """
+TEMPERATURE_ALERTS_SQL = with_ctes(READINGS_CTE, windows_cte(60, 30), RULES_CTE, MATCHES_CTE) + """
 SELECT win_start, win_end, avg_temp, avg_hum, code, message FROM matches""" + _CLOSED + " AND temp_match"
 
-HUMIDITY_ALERTS_SQL = _with(_READINGS_CTE, _windows_cte(60, 30), _RULES_CTE, _MATCHES_CTE) + """
+HUMIDITY_ALERTS_SQL = with_ctes(READINGS_CTE, windows_cte(60, 30), RULES_CTE, MATCHES_CTE) + """
 SELECT win_start, win_end, avg_temp, avg_hum, code, message FROM matches""" + _CLOSED + " AND hum_match"
 
 CLOSED_WINDOWS_SQL = WINDOW_AVERAGES_SQL + _CLOSED
@@ -176,7 +176,7 @@ WHERE win_start >= TIMESTAMP '2025-03-04 00:00:00' AND win_end <= TIMESTAMP '202
 RECORD_QUALITY_REPORT_SQL = r"""
 WITH copies AS (
   SELECT topic, "partition", "offset", count(*) AS n FROM sensor_records GROUP BY ALL
-),""" + _READINGS_CTE.strip() + r"""
+),""" + READINGS_CTE.strip() + r"""
 SELECT r.topic, r."partition", sum(c.n) AS rows, count(*) AS records,
        count(*) FILTER (WHERE value_null) AS null_value,
        count(*) FILTER (WHERE NOT value_null AND NOT is_object) AS unparsed,
@@ -188,7 +188,7 @@ FROM readings r JOIN copies c USING (topic, "partition", "offset")
 GROUP BY r.topic, r."partition"
 """
 
-BAD_RECORD_QUARANTINE_SQL = _with(_READINGS_CTE) + r"""
+BAD_RECORD_QUARANTINE_SQL = with_ctes(READINGS_CTE) + r"""
 SELECT r.topic, r."partition", r."offset", r.key, s.value,
        CASE WHEN value_null THEN 'null_value' WHEN NOT is_object THEN 'malformed'
             ELSE 'bad_time' END AS reason
@@ -226,7 +226,7 @@ SELECT topic, "partition", "offset", NULLIF(try(decode(key)), '') AS key_text,
        CASE WHEN json_type(v, '$.message') = 'VARCHAR' THEN json_extract_string(v, '$.message') END AS message
 FROM parsed"""
 
-READING_REPLAY_SQL = _with(_READINGS_CTE) + r"""
+READING_REPLAY_SQL = with_ctes(READINGS_CTE) + r"""
 SELECT 'building_sensors' AS topic, encode('"' || CAST(id AS VARCHAR) || '"') AS key,
        '{"id":"' || CAST(id AS VARCHAR) || '"'
        || CASE WHEN temperature IS NULL THEN '' ELSE ',"temperature":' || CAST(temperature AS VARCHAR) END
@@ -234,5 +234,5 @@ SELECT 'building_sensors' AS topic, encode('"' || CAST(id AS VARCHAR) || '"') AS
        || ',"event_time":' || CAST(CAST(epoch(event_time) AS BIGINT) AS VARCHAR) || '.000000}' AS value
 FROM readings WHERE id IS NOT NULL AND event_time IS NOT NULL"""
 
-LIVE_READINGS_SQL = _with(_READINGS_CTE) + """
+LIVE_READINGS_SQL = with_ctes(READINGS_CTE) + """
 SELECT id, temperature, humidity, event_time FROM readings"""

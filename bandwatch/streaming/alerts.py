@@ -88,3 +88,32 @@ def start_alert_job(records: DataFrame, rules: DataFrame, destination: Destinati
     out = routed_alert_records(matches, routes)
     writer = stream_records_to(out, destination, checkpoint, query_name)
     return with_trigger(writer, trigger).start()
+
+
+def start_alert_job_with_rule_reload(records: DataFrame, load_rules, destination: Destination,
+                                     checkpoint: str, *, routes: Iterable[str] = ALERT_TOPICS,
+                                     trigger: str | None = None, **window_options) -> StreamingQuery:
+    """Start the alert job so that rule edits apply without a restart: each micro-batch's
+    closed windows are matched against the rules as `load_rules()` returns them at that
+    batch (a cleaned, bounded rule DataFrame). Windows closed before an edit keep the alerts
+    they were given.
+
+    Each batch's records are written under `batch=<id>` of each topic folder, replacing any
+    earlier attempt of the same batch, so a retried batch is never written twice. A Kafka
+    destination receives each batch at least once.
+    """
+    windows = closed_window_averages(records, **window_options)
+    routes = list(routes)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        out = routed_alert_records(match_rules(batch, load_rules()), routes)
+        if destination.kind == "kafka":
+            out.write.format("kafka").options(**destination.options).save()
+        else:
+            (out.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch")
+             .parquet(destination.path))
+
+    writer = (windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(publish))
+    return with_trigger(writer, trigger).start()

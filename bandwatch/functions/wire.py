@@ -58,13 +58,25 @@ def key_text(key: Column | str) -> Column:
     return F.nullif(_col(key).cast("string"), F.lit(""))
 
 
+def epoch_seconds(text: Column | str) -> Column:
+    """Epoch seconds written as a finite decimal number, as a DOUBLE; NULL for other text
+    (NaN, dates, words)."""
+    t = _col(text)
+    return F.when(t.rlike(_NUMBER_PATTERN), t.try_cast("double"))
+
+
+def seconds_to_timestamp(seconds: Column | str) -> Column:
+    """Epoch seconds truncated to whole seconds as a UTC TIMESTAMP; NULL outside years
+    1-9999 (epoch milliseconds, for one, are not usable times)."""
+    s = _col(seconds)
+    usable = s.between(float(_MIN_EPOCH_SECONDS), float(_MAX_EPOCH_SECONDS))
+    return F.when(usable, F.timestamp_seconds(s.cast("long")))
+
+
 def epoch_seconds_to_timestamp(text: Column | str) -> Column:
     """Epoch seconds written as a finite decimal number, truncated to whole seconds, as a UTC
     TIMESTAMP. NULL for other text (NaN, dates, words) and for times outside years 1-9999."""
-    t = _col(text)
-    seconds = F.when(t.rlike(_NUMBER_PATTERN), t.try_cast("double"))
-    usable = seconds.between(float(_MIN_EPOCH_SECONDS), float(_MAX_EPOCH_SECONDS))
-    return F.when(usable, F.timestamp_seconds(seconds.cast("long")))
+    return seconds_to_timestamp(epoch_seconds(text))
 
 
 def iso_timestamp(text: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.functions.wire import epoch_seconds_to_timestamp, iso_timestamp, key_text, sensor_id
+from bandwatch.functions.wire import epoch_seconds, iso_timestamp, key_text, seconds_to_timestamp, sensor_id
 from bandwatch.schemas import ALERT_PAYLOAD_SCHEMA, READING_PAYLOAD_SCHEMA, RECORD_KEY
 
 READING_COLUMNS = ["id", "temperature", "humidity", "event_time"]
@@ -33,16 +33,23 @@ def is_json_object(value: Column | str = "value") -> Column:
 
 def decode_reading_columns(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode each record (copies included) into record key, sensor id, measurements and
-    event time, plus the raw columns named in `keep`."""
+    event time, plus the raw columns named in `keep`.
+
+    The payload is parsed once per record: its fields are taken from the parsed struct by a
+    generator rather than by field access on the parse, which the optimizer would otherwise
+    split into one parse per field. The event-time text is validated and converted in a
+    projection of its own, so it too is evaluated once.
+    """
     keep = keep or []
-    payload = reading_payload("value")
-    return records.select(
-        *RECORD_KEY,
-        *keep,
+    parsed = records.select(
+        *RECORD_KEY, *keep,
         sensor_id("key").alias("id"),
-        payload["temperature"].alias("temperature"),
-        payload["humidity"].alias("humidity"),
-        epoch_seconds_to_timestamp(payload["event_time"]).alias("event_time"),
+        F.inline(F.array(reading_payload("value"))),
+    )
+    seconds = parsed.withColumn("event_time", epoch_seconds(F.col("event_time")))
+    return seconds.select(
+        *RECORD_KEY, *keep, "id", "temperature", "humidity",
+        seconds_to_timestamp(F.col("event_time")).alias("event_time"),
     )
 
 
@@ -61,17 +68,16 @@ def decode_readings(records: DataFrame, where: Column | None = None) -> DataFram
 
 
 def decode_alert_columns(records: DataFrame) -> DataFrame:
-    """Decode each alert record (copies included) into typed alert columns."""
+    """Decode each alert record (copies included) into typed alert columns, parsing each
+    payload once."""
     payload = F.from_json(F.col("value").cast("string"), ALERT_PAYLOAD_SCHEMA)
-    return records.select(
-        *RECORD_KEY,
-        key_text("key").alias("key_text"),
-        iso_timestamp(payload["win_start"]).alias("win_start"),
-        iso_timestamp(payload["win_end"]).alias("win_end"),
-        payload["avg_temp"].alias("avg_temp"),
-        payload["avg_hum"].alias("avg_hum"),
-        payload["code"].alias("code"),
-        payload["message"].alias("message"),
+    parsed = records.select(*RECORD_KEY, key_text("key").alias("key_text"),
+                            F.inline(F.array(payload)))
+    return parsed.select(
+        *RECORD_KEY, "key_text",
+        iso_timestamp("win_start").alias("win_start"),
+        iso_timestamp("win_end").alias("win_end"),
+        "avg_temp", "avg_hum", "code", "message",
     )
 
 

@@ -16,6 +16,25 @@ from bandwatch.schemas import ALERT_PAYLOAD_SCHEMA, READING_PAYLOAD_SCHEMA, RECO
 READING_COLUMNS = ["id", "temperature", "humidity", "event_time"]
 
 
+def by_record_key(records: DataFrame) -> DataFrame:
+    """Choose where copies of a record meet.
+
+    A large input has many more splits than there are cores: it is decoded where it is read
+    and only the narrow decoded columns are shuffled by record key. A small input (fewer
+    splits than cores, e.g. one file with one large row group) would leave most cores idle
+    while a few tasks parse all the JSON, so its raw records are hash-partitioned by record
+    key first; decoding then runs on every core and removing copies needs no further shuffle,
+    because the data is already partitioned by the key. Either way there is one shuffle.
+    Streaming input is left as it is.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, *RECORD_KEY)
+
+
 def reading_payload(value: Column | str = "value") -> Column:
     """The reading payload parsed with the fixed schema; bad fields become NULL, a NULL,
     malformed or non-object value gives NULL in every field."""
@@ -61,7 +80,7 @@ def decode_readings(records: DataFrame, where: Column | None = None) -> DataFram
 
     Columns: topic, partition, offset, id, temperature, humidity, event_time.
     """
-    decoded = decode_reading_columns(records)
+    decoded = decode_reading_columns(by_record_key(records))
     if where is not None:
         decoded = decoded.where(where)
     return decoded.dropDuplicates(RECORD_KEY)
@@ -85,4 +104,4 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     """One typed alert per distinct alert record, keeping its topic, partition, offset and key
     text. A NULL, cut-off or non-object value gives NULL in all six alert fields; a field of
     the wrong JSON type gives NULL in its column only."""
-    return decode_alert_columns(records).dropDuplicates(RECORD_KEY)
+    return decode_alert_columns(by_record_key(records)).dropDuplicates(RECORD_KEY)

@@ -36,15 +36,23 @@ def kafka_options(bootstrap_servers: str, *, username: str | None = None,
 
 def read_kafka_stream(spark: SparkSession, topics: list[str] | tuple[str, ...],
                       options: dict[str, str], starting: str = "earliest",
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """Subscribe to one or more topics as one stream of records (key, value, topic, partition,
     offset, timestamp, timestampType). Read positions are kept per topic and partition in the
-    query's checkpoint, so a restart resumes after the last processed record."""
+    query's checkpoint, so a restart resumes after the last processed record.
+
+    `max_offsets_per_trigger` limits the records per micro-batch (it changes which readings
+    arrive late). `min_partitions` splits the offset ranges of a few topic partitions into
+    more read tasks, so decoding a busy topic uses the whole cluster.
+    """
     reader = (spark.readStream.format("kafka").options(**options)
               .option("subscribe", ",".join(topics))
               .option("startingOffsets", starting))
     if max_offsets_per_trigger is not None:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions is not None:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load()
 
 

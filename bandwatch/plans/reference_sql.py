@@ -236,3 +236,16 @@ FROM readings WHERE id IS NOT NULL AND event_time IS NOT NULL"""
 
 LIVE_READINGS_SQL = with_ctes(READINGS_CTE) + """
 SELECT id, temperature, humidity, event_time FROM readings"""
+
+# Routed alerts as JSON text: fields in publishing order, NULL fields left out.
+ENCODED_ALERTS_SQL = with_ctes(
+    READINGS_CTE, windows_cte(60, 30), RULES_CTE, MATCHES_CTE, ROUTED_CTE) + r"""
+SELECT route AS topic, CAST(NULL AS BLOB) AS key,
+       '{' || concat_ws(',',
+         '"win_start":"' || strftime(win_start, '%Y-%m-%dT%H:%M:%S.%gZ') || '"',
+         '"win_end":"' || strftime(win_end, '%Y-%m-%dT%H:%M:%S.%gZ') || '"',
+         '"avg_temp":' || CAST(avg_temp AS VARCHAR),
+         '"avg_hum":' || CAST(avg_hum AS VARCHAR),
+         '"code":' || CAST(code AS VARCHAR),
+         '"message":' || CAST(to_json(message) AS VARCHAR)) || '}' AS value
+FROM routed"""

@@ -21,6 +21,7 @@ CASES = [
     (backfill.bad_record_quarantine, reference_sql.BAD_RECORD_QUARANTINE_SQL),
     (backfill.decoded_alerts, reference_sql.DECODED_ALERTS_SQL),
     (backfill.reading_replay, reference_sql.READING_REPLAY_SQL),
+    (backfill.encoded_alerts, reference_sql.ENCODED_ALERTS_SQL),
 ]
 
 

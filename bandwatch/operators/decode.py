@@ -15,6 +15,11 @@ from bandwatch.schemas import ALERT_PAYLOAD_SCHEMA, READING_PAYLOAD_SCHEMA, RECO
 
 READING_COLUMNS = ["id", "temperature", "humidity", "event_time"]
 
+# The message member written as a JSON string. The fixed-schema parse reads any JSON value
+# of a string field as text, so the member's type is checked on the raw JSON: inside another
+# string the quotes would be escaped and not match.
+_STRING_MESSAGE = r'"message"\s*:\s*"'
+
 
 def by_record_key(records: DataFrame) -> DataFrame:
     """Choose where copies of a record meet.
@@ -89,14 +94,17 @@ def decode_readings(records: DataFrame, where: Column | None = None) -> DataFram
 def decode_alert_columns(records: DataFrame) -> DataFrame:
     """Decode each alert record (copies included) into typed alert columns, parsing each
     payload once."""
-    payload = F.from_json(F.col("value").cast("string"), ALERT_PAYLOAD_SCHEMA)
+    text = F.col("value").cast("string")
+    payload = F.from_json(text, ALERT_PAYLOAD_SCHEMA)
     parsed = records.select(*RECORD_KEY, key_text("key").alias("key_text"),
+                            text.rlike(_STRING_MESSAGE).alias("_string_message"),
                             F.inline(F.array(payload)))
     return parsed.select(
         *RECORD_KEY, "key_text",
         iso_timestamp("win_start").alias("win_start"),
         iso_timestamp("win_end").alias("win_end"),
-        "avg_temp", "avg_hum", "code", "message",
+        "avg_temp", "avg_hum", "code",
+        F.when(F.col("_string_message"), F.col("message")).alias("message"),
     )
 
 

@@ -87,6 +87,7 @@ def test_alert_decoding(spark):
               b'"avg_temp":"46.5","code":104.5,"route":"x"}'),
         (b"k", b'{"win_start":"2024-01-01T00:00:00'),
         (None, None),
+        (None, b'{"win_start":1704067200,"message":12,"note":"{\\"message\\":\\"x\\"}"}'),
     ]
     rows = decode_alerts(records(spark, pairs, topic="output_alerts")).orderBy("offset").collect()
     got = [tuple(r)[3:] for r in rows]
@@ -95,5 +96,6 @@ def test_alert_decoding(spark):
         (None, at(30), at(90), None, None, None, None),
         ("k", None, None, None, None, None, None),
         (None, None, None, None, None, None, None),
+        (None, None, None, None, None, None, None),
     ]
     assert isinstance(rows[0].win_start, dt.datetime)

@@ -7,9 +7,10 @@ Closed windows are matched against the rules (a broadcast stream-static join) an
 every alert to the combined route, and to each metric route whose band matched. One query
 serves all routes, so the input is read and aggregated once.
 
-Copies of a landed record (same topic, partition and offset) are removed per window with
-state that expires together with the window, so a late copy is dropped like any late reading
-and state stays bounded by the open windows.
+Copies of a landed record (same topic, partition and offset) are collapsed per window by an
+aggregation whose state expires together with the window, so a late copy is dropped like any
+late reading, state stays bounded by the open windows, and copies are combined before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -49,7 +50,11 @@ def watermarked_windows(records: DataFrame, *, delay: str = WATERMARK_DELAY,
         *RECORD_KEY, *[m.reading for m in METRICS],
     )
     if dedupe:
-        windowed = windowed.dropDuplicates(["window", *RECORD_KEY])
+        # Copies of a record are collapsed by an aggregation, which combines them in each task
+        # before the shuffle, so even a record landed a huge number of times sends at most one
+        # row per task; its state expires with the window, like the window's own.
+        windowed = windowed.groupBy("window", *RECORD_KEY).agg(
+            *[F.first(m.reading).alias(m.reading) for m in METRICS])
     return windowed
 
 

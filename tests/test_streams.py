@@ -155,5 +155,7 @@ def test_streaming_plan_shape(spark, tmp_path, capsys, data_root):
     query.explain()
     plan = capsys.readouterr().out
     assert "BroadcastNestedLoopJoin" in plan
-    assert "StateStoreSave" in plan and "StreamingDeduplicate" in plan
+    # Copies are collapsed per (window, record) and windows aggregated: two stateful steps,
+    # each combined partially before its shuffle.
+    assert plan.count("StateStoreSave") == 2
     assert "EvalPython" not in plan

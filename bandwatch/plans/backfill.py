@@ -52,12 +52,16 @@ def matches_of(spark: SparkSession, tables_dir: str, length: str = "60 seconds",
     return match_rules(windows, rules_of(spark, tables_dir))
 
 
-def published_alerts(spark: SparkSession, destination: Destination, topic: str) -> DataFrame:
-    """Typed alerts read back from the records of one topic of a file destination."""
+def published_alerts(spark: SparkSession, destination: Destination, topic: str | None = None,
+                     with_route: bool = False) -> DataFrame:
+    """Typed alerts read back from the JSON records of a file destination: those of one topic,
+    or of all topics with their route when `with_route` is set."""
     records = read_destination(spark, destination, topic)
-    return decode_alert_columns(records.select(
-        "key", "value", F.col("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset")
-    )).select(*ALERT_COLUMNS)
+    decoded = decode_alert_columns(records.select(
+        "key", "value", "topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset")))
+    if with_route:
+        return decoded.select(F.col("topic").alias("route"), *ALERT_COLUMNS)
+    return decoded.select(*ALERT_COLUMNS)
 
 
 # Jobs --------------------------------------------------------------------------------------
@@ -117,10 +121,7 @@ def routed_alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     as read back from them with their route."""
     destination = Destination.files(run_dir(spark, "routed_alert_backfill") + "/destination")
     write_records(encode_alerts(routed_alerts(spark, tables_dir)), destination)
-    records = read_destination(spark, destination)
-    decoded = decode_alert_columns(records.select(
-        "key", "value", "topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset")))
-    return decoded.select(F.col("topic").alias("route"), *ALERT_COLUMNS)
+    return published_alerts(spark, destination, with_route=True)
 
 
 def encoded_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

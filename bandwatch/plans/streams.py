@@ -8,11 +8,10 @@ available input is drained, and returns what the destination holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bandwatch.operators.decode import decode_alert_columns
+from bandwatch.operators.rules import to_alerts
 from bandwatch.operators.windows import WINDOW_AVERAGE_COLUMNS
-from bandwatch.plans.backfill import ALERT_TABLE, SENSOR_TABLE, rules_of
+from bandwatch.plans.backfill import ALERT_TABLE, SENSOR_TABLE, published_alerts, rules_of
 from bandwatch.schemas import (
     ALERT_COLUMNS,
     ALERT_TOPICS,
@@ -23,7 +22,7 @@ from bandwatch.schemas import (
 from bandwatch.session import run_dir
 from bandwatch.sources.sinks import Destination, read_destination
 from bandwatch.sources.tables import stream_records
-from bandwatch.streaming.alerts import closed_window_averages, start_alert_job
+from bandwatch.streaming.alerts import alert_matches, closed_window_averages, start_alert_job
 from bandwatch.streaming.feed import ALERT_FEED_COLUMNS, start_alert_feed, start_reading_replay
 from bandwatch.streaming.triggers import AVAILABLE_NOW
 from bandwatch.streaming.views import (
@@ -33,18 +32,6 @@ from bandwatch.streaming.views import (
     start_preview,
     start_view,
 )
-from bandwatch.streaming.alerts import alert_matches
-from bandwatch.operators.rules import to_alerts
-
-
-def read_alert_destination(spark: SparkSession, destination: Destination,
-                           with_route: bool = False) -> DataFrame:
-    """Typed alerts read back from a file destination, with their route if asked."""
-    records = read_destination(spark, destination)
-    decoded = decode_alert_columns(records.select(
-        "key", "value", "topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset")))
-    return decoded.select(*(["topic"] if with_route else []), *ALERT_COLUMNS) \
-        .withColumnRenamed("topic", "route")
 
 
 def _run_alert_job(spark: SparkSession, tables_dir: str, name: str, routes, *,
@@ -60,7 +47,7 @@ def _run_alert_job(spark: SparkSession, tables_dir: str, name: str, routes, *,
     else:
         query.processAllAvailable()
         query.stop()
-    return read_alert_destination(spark, destination, with_route)
+    return published_alerts(spark, destination, with_route=with_route)
 
 
 def alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

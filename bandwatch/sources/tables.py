@@ -6,7 +6,6 @@ A folder of tables holds one Parquet file or folder per table, named `<table>.pa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from bandwatch.schemas import RECORD_KEY, RECORD_SCHEMA, RULE_COLUMNS, RULE_SOURCE_SCHEMA
 
@@ -87,5 +86,3 @@ def read_rule_table(spark: SparkSession, tables_dir: str, name: str = "alert_rul
     """The rule table of a folder of tables."""
     return read_rules(spark, table_path(tables_dir, name))
 
-
-RULE_SCHEMA_DDL = T.StructType(RULE_SOURCE_SCHEMA.fields).simpleString()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bandwatch.operators.decode import decode_readings
 from bandwatch.operators.rules import (
-    _dyadic_band_join,
     clean_rules,
     match_rules,
     route_alerts,

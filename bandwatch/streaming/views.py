@@ -62,13 +62,17 @@ def start_view(view: DataFrame, mode: str, checkpoint: str, *, path: str | None
     return with_trigger(writer, every).start()
 
 
-def start_preview(stream: DataFrame, checkpoint: str, path: str, *, show_rows: int = 20,
-                  mode: str = "append") -> StreamingQuery:
+def start_preview(stream: DataFrame, checkpoint: str, path: str | None = None, *,
+                  show_rows: int = 20, mode: str = "append") -> StreamingQuery:
     """Print the rows of the current backlog to the console (up to `show_rows` per batch, text
-    not truncated), keep every row under `path`, and stop once the backlog is drained."""
-    writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(path, show_rows)).trigger(availableNow=True))
-    return writer.start()
+    not truncated) and stop once the backlog is drained. Without a path this is Spark's
+    console sink; with one, every row is also kept under it."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    if path is None:
+        writer = writer.format("console").option("truncate", False).option("numRows", show_rows)
+    else:
+        writer = writer.foreachBatch(_batch_writer(path, show_rows))
+    return writer.trigger(availableNow=True).start()
 
 
 def read_view(spark: SparkSession, path: str, columns: list[str], latest_only: bool = False) -> DataFrame:

@@ -49,3 +49,5 @@ def test_preview_prints_the_backlog(spark, tmp_path, capsys):
     shown = read_view(spark, rows_path, ["win_start", "code"])
     assert shown.count() > 0 and {r.code for r in shown.collect()} == {104}
     assert os.path.isdir(rows_path)
+    # Without a folder the preview is Spark's console sink, which prints from the JVM.
+    start_preview(to_alerts(matches), str(tmp_path / "chk2")).awaitTermination()

@@ -2,7 +2,8 @@
 
 Each job reads a landed table as a stream, runs the streaming operator to its destination
 with a checkpoint in a fresh folder under the shared checkpoint folder, stops once the
-available input is drained, and returns what the destination holds.
+available input is drained, and returns what the destination holds. Each new checkpoint gets
+one state partition per core of the cluster.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from bandwatch.sources.sinks import Destination, read_destination
 from bandwatch.sources.tables import stream_records
 from bandwatch.streaming.alerts import alert_matches, closed_window_averages, start_alert_job
 from bandwatch.streaming.feed import ALERT_FEED_COLUMNS, start_alert_feed, start_reading_replay
-from bandwatch.streaming.triggers import AVAILABLE_NOW
+from bandwatch.streaming.triggers import AVAILABLE_NOW, start
 from bandwatch.streaming.views import (
     live_readings,
     read_view,
@@ -34,6 +35,11 @@ from bandwatch.streaming.views import (
 )
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new checkpoint: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _run_alert_job(spark: SparkSession, tables_dir: str, name: str, routes, *,
                    trigger: str | None = AVAILABLE_NOW, with_route: bool = False) -> DataFrame:
     work = run_dir(spark, name)
@@ -41,6 +47,7 @@ def _run_alert_job(spark: SparkSession, tables_dir: str, name: str, routes, *,
     query = start_alert_job(
         stream_records(spark, tables_dir, SENSOR_TABLE), rules_of(spark, tables_dir),
         destination, f"{work}/checkpoint", routes=routes, trigger=trigger,
+        state_partitions=state_partitions(spark),
     )
     if trigger == AVAILABLE_NOW:
         query.awaitTermination()
@@ -82,9 +89,10 @@ def closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window averages a streaming run finalizes, each emitted once in append mode."""
     work = run_dir(spark, "closed_windows")
     stream = closed_window_averages(stream_records(spark, tables_dir, SENSOR_TABLE))
-    query = (stream.writeStream.format("parquet").option("path", f"{work}/windows")
-             .option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
+    writer = (stream.writeStream.format("parquet").option("path", f"{work}/windows")
+              .option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
+              .trigger(availableNow=True))
+    query = start(writer, spark, state_partitions(spark))
     query.awaitTermination()
     return spark.read.parquet(f"{work}/windows").select(*WINDOW_AVERAGE_COLUMNS)
 
@@ -94,7 +102,8 @@ def alert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     the preview."""
     work = run_dir(spark, "alert_preview")
     matches = alert_matches(stream_records(spark, tables_dir, SENSOR_TABLE), rules_of(spark, tables_dir))
-    query = start_preview(to_alerts(matches), f"{work}/checkpoint", f"{work}/rows")
+    query = start_preview(to_alerts(matches), f"{work}/checkpoint", f"{work}/rows",
+                          state_partitions=state_partitions(spark))
     query.awaitTermination()
     return read_view(spark, f"{work}/rows", ALERT_COLUMNS)
 
@@ -104,7 +113,8 @@ def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts with their topic."""
     work = run_dir(spark, "alert_feed")
     query = start_alert_feed(stream_records(spark, tables_dir, ALERT_TABLE), f"{work}/alerts",
-                             f"{work}/checkpoint", trigger=AVAILABLE_NOW)
+                             f"{work}/checkpoint", trigger=AVAILABLE_NOW,
+                             state_partitions=state_partitions(spark))
     query.awaitTermination()
     return spark.read.parquet(f"{work}/alerts").select(*ALERT_FEED_COLUMNS)
 
@@ -114,7 +124,8 @@ def reading_replay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "reading_replay_stream")
     destination = Destination.files(f"{work}/destination")
     query = start_reading_replay(stream_records(spark, tables_dir, SENSOR_TABLE), destination,
-                                 f"{work}/checkpoint", trigger=AVAILABLE_NOW)
+                                 f"{work}/checkpoint", trigger=AVAILABLE_NOW,
+                                 state_partitions=state_partitions(spark))
     query.awaitTermination()
     return read_destination(spark, destination).select("topic", "key", "value")
 
@@ -124,7 +135,8 @@ def live_readings_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     backlog is shown."""
     work = run_dir(spark, "live_readings_view")
     query = start_view(live_readings(stream_records(spark, tables_dir, SENSOR_TABLE)), "update",
-                       f"{work}/checkpoint", path=f"{work}/rows")
+                       f"{work}/checkpoint", path=f"{work}/rows",
+                       state_partitions=state_partitions(spark))
     query.processAllAvailable()
     query.stop()
     return read_view(spark, f"{work}/rows", ["id", "temperature", "humidity", "event_time"])
@@ -135,7 +147,8 @@ def live_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     shows every window seen so far."""
     work = run_dir(spark, "live_window_averages")
     view = running_window_averages(stream_records(spark, tables_dir, SENSOR_TABLE))
-    query = start_view(view, "complete", f"{work}/checkpoint", path=f"{work}/rows")
+    query = start_view(view, "complete", f"{work}/checkpoint", path=f"{work}/rows",
+                       state_partitions=state_partitions(spark))
     query.processAllAvailable()
     query.stop()
     return read_view(spark, f"{work}/rows", WINDOW_AVERAGE_COLUMNS, latest_only=True)

@@ -35,7 +35,7 @@ from bandwatch.schemas import (
     WINDOW_SLIDE,
 )
 from bandwatch.sources.sinks import Destination, stream_records_to
-from bandwatch.streaming.triggers import with_trigger
+from bandwatch.streaming.triggers import start, with_trigger
 
 
 def watermarked_windows(records: DataFrame, *, delay: str = WATERMARK_DELAY,
@@ -85,19 +85,22 @@ def routed_alert_records(matches: DataFrame, routes: Iterable[str] = ALERT_TOPIC
 def start_alert_job(records: DataFrame, rules: DataFrame, destination: Destination,
                     checkpoint: str, *, routes: Iterable[str] = ALERT_TOPICS,
                     trigger: str | None = None, query_name: str | None = None,
-                    **window_options) -> StreamingQuery:
+                    state_partitions: int | None = None, **window_options) -> StreamingQuery:
     """Start the alert job: one query delivering the chosen routes to their destinations,
     with offsets and window state at `checkpoint` (a stable path: restarting from it resumes
-    where the last run stopped and writes no alert twice). Returns the running query."""
+    where the last run stopped and writes no alert twice). Returns the running query.
+    `state_partitions` sizes the state of a new checkpoint (see `triggers.start`)."""
     matches = alert_matches(records, rules, **window_options)
     out = routed_alert_records(matches, routes)
     writer = stream_records_to(out, destination, checkpoint, query_name)
-    return with_trigger(writer, trigger).start()
+    return start(with_trigger(writer, trigger), records.sparkSession, state_partitions)
 
 
 def start_alert_job_with_rule_reload(records: DataFrame, load_rules, destination: Destination,
                                      checkpoint: str, *, routes: Iterable[str] = ALERT_TOPICS,
-                                     trigger: str | None = None, **window_options) -> StreamingQuery:
+                                     trigger: str | None = None,
+                                     state_partitions: int | None = None,
+                                     **window_options) -> StreamingQuery:
     """Start the alert job so that rule edits apply without a restart: each micro-batch's
     closed windows are matched against the rules as `load_rules()` returns them at that
     batch (a cleaned, bounded rule DataFrame). Windows closed before an edit keep the alerts
@@ -121,4 +124,4 @@ def start_alert_job_with_rule_reload(records: DataFrame, load_rules, destination
 
     writer = (windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
-    return with_trigger(writer, trigger).start()
+    return start(with_trigger(writer, trigger), records.sparkSession, state_partitions)

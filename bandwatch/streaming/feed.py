@@ -16,7 +16,7 @@ from bandwatch.operators.decode import decode_alert_columns, decode_reading_colu
 from bandwatch.operators.encode import encode_readings
 from bandwatch.schemas import READINGS_TOPIC, RECORD_KEY
 from bandwatch.sources.sinks import Destination, stream_records_to
-from bandwatch.streaming.triggers import with_trigger
+from bandwatch.streaming.triggers import start, with_trigger
 
 DEDUPE_HORIZON = "6 hours"
 
@@ -36,12 +36,13 @@ def alert_feed(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
 
 
 def start_alert_feed(records: DataFrame, path: str, checkpoint: str, *,
-                     trigger: str | None = None, horizon: str = DEDUPE_HORIZON) -> StreamingQuery:
+                     trigger: str | None = None, horizon: str = DEDUPE_HORIZON,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Deliver the alert feed to a Parquet folder; read positions and dedupe state are kept
     at `checkpoint`, so a restart resumes after the last delivered record."""
     writer = (alert_feed(records, horizon).writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return with_trigger(writer, trigger).start()
+    return start(with_trigger(writer, trigger), records.sparkSession, state_partitions)
 
 
 def replay_records(records: DataFrame, topic: str = READINGS_TOPIC,
@@ -54,8 +55,9 @@ def replay_records(records: DataFrame, topic: str = READINGS_TOPIC,
 
 def start_reading_replay(records: DataFrame, destination: Destination, checkpoint: str, *,
                          topic: str = READINGS_TOPIC, trigger: str | None = None,
-                         horizon: str = DEDUPE_HORIZON) -> StreamingQuery:
+                         horizon: str = DEDUPE_HORIZON,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Republish readings as canonical keyed records. Each source record is published once,
     even across a stop and restart from the same checkpoint."""
     writer = stream_records_to(replay_records(records, topic, horizon), destination, checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start(with_trigger(writer, trigger), records.sparkSession, state_partitions)

@@ -1,8 +1,9 @@
-"""Trigger choices shared by the streaming jobs."""
+"""Trigger choices and query start-up shared by the streaming jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 AVAILABLE_NOW = "available_now"
 
@@ -16,3 +17,19 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
+
+
+def start(writer: DataStreamWriter, spark: SparkSession,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query. `state_partitions`, when given, is the number of partitions of
+    its state and shuffles, fixed in a new checkpoint (a restart keeps the checkpoint's
+    number); the session's own setting is unchanged afterwards."""
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)

@@ -14,7 +14,7 @@ from bandwatch.operators.decode import decode_reading_columns
 from bandwatch.operators.windows import averages_from_sums, window_sums
 from bandwatch.schemas import AVERAGE_SCALE, METRICS, WINDOW_LENGTH, WINDOW_SLIDE
 from bandwatch.streaming.feed import DEDUPE_HORIZON, distinct_records
-from bandwatch.streaming.triggers import with_trigger
+from bandwatch.streaming.triggers import start, with_trigger
 
 LIVE_REFRESH = "5 seconds"
 
@@ -51,7 +51,8 @@ def running_window_averages(records: DataFrame, *, length: str = WINDOW_LENGTH,
 
 
 def start_view(view: DataFrame, mode: str, checkpoint: str, *, path: str | None = None,
-               every: str | None = LIVE_REFRESH, show_rows: int = 20) -> StreamingQuery:
+               every: str | None = LIVE_REFRESH, show_rows: int = 20,
+               state_partitions: int | None = None) -> StreamingQuery:
     """Start a view refreshed every `every` in output mode `mode` ("update" or "complete").
     Without a path it prints to the console; with one it writes each refresh under it."""
     writer = view.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -59,11 +60,12 @@ def start_view(view: DataFrame, mode: str, checkpoint: str, *, path: str | None
         writer = writer.format("console").option("truncate", False).option("numRows", show_rows)
     else:
         writer = writer.foreachBatch(_batch_writer(path))
-    return with_trigger(writer, every).start()
+    return start(with_trigger(writer, every), view.sparkSession, state_partitions)
 
 
 def start_preview(stream: DataFrame, checkpoint: str, path: str | None = None, *,
-                  show_rows: int = 20, mode: str = "append") -> StreamingQuery:
+                  show_rows: int = 20, mode: str = "append",
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Print the rows of the current backlog to the console (up to `show_rows` per batch, text
     not truncated) and stop once the backlog is drained. Without a path this is Spark's
     console sink; with one, every row is also kept under it."""
@@ -72,7 +74,7 @@ def start_preview(stream: DataFrame, checkpoint: str, path: str | None = None, *
         writer = writer.format("console").option("truncate", False).option("numRows", show_rows)
     else:
         writer = writer.foreachBatch(_batch_writer(path, show_rows))
-    return writer.trigger(availableNow=True).start()
+    return start(writer.trigger(availableNow=True), stream.sparkSession, state_partitions)
 
 
 def read_view(spark: SparkSession, path: str, columns: list[str], latest_only: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """Publishing jobs: one-day rebuilds of a partitioned destination and the console preview."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -51,3 +52,40 @@ def test_preview_prints_the_backlog(spark, tmp_path, capsys):
     assert os.path.isdir(rows_path)
     # Without a folder the preview is Spark's console sink, which prints from the JVM.
     start_preview(to_alerts(matches), str(tmp_path / "chk2")).awaitTermination()
+
+
+def test_rule_edit_applies_to_windows_closed_after_it(spark, tmp_path):
+    from bandwatch.sources.sinks import Destination
+    from bandwatch.streaming.alerts import start_alert_job_with_rule_reload
+
+    source = str(tmp_path / "source")
+    # Made-up readings at 50 degrees throughout: rule 104 fires before the edit; after it the
+    # hot band is moved above 50 and the cold band widened to take it.
+    _land(source, "a.parquet", record_rows(reading_pairs([(t, 1, 50, 50) for t in range(0, 300, 5)])),
+          1_700_000_000)
+    current = {"rules": DEFAULT_RULES}
+    query = start_alert_job_with_rule_reload(
+        stream_record_folder(spark, source), lambda: clean_rules(rules(spark, current["rules"])),
+        Destination.files(str(tmp_path / "dest")), str(tmp_path / "chk"),
+        routes=["output_alerts"], trigger="1 second")
+    try:
+        query.processAllAvailable()
+        current["rules"] = [
+            (1, 0, 40, -999, -999, 101, "It's too dry"),
+            (2, 60, 100, -999, -999, 102, "It's too wet"),
+            (3, -999, -999, -30, 60, 103, "Cold or mild"),
+            (4, -999, -999, 60, 100, 104, "It's too hot"),
+        ]
+        _land(source, "b.parquet",
+              record_rows(reading_pairs([(t, 1, 50, 50) for t in range(300, 600, 5)]), start_offset=60),
+              1_700_000_100)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.read.parquet(str(tmp_path / "dest")).collect()
+    by_batch = {}
+    for r in rows:
+        by_batch.setdefault(r.batch, set()).add(json.loads(r.value)["code"])
+    batches = sorted(by_batch)
+    assert by_batch[batches[0]] == {104}
+    assert by_batch[batches[-1]] == {103}

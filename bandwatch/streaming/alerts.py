@@ -114,13 +114,19 @@ def start_alert_job_with_rule_reload(records: DataFrame, load_rules, destination
     routes = list(routes)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = routed_alert_records(match_rules(batch, load_rules()), routes)
-        if destination.kind == "kafka":
-            out.write.format("kafka").options(**destination.options).save()
-        else:
-            (out.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch")
-             .parquet(destination.path))
+        # The closed windows of a batch are few; keeping them means a rule join that reads
+        # them more than once does not run the batch's stateful steps again.
+        batch = batch.persist()
+        try:
+            out = routed_alert_records(match_rules(batch, load_rules()), routes)
+            if destination.kind == "kafka":
+                out.write.format("kafka").options(**destination.options).save()
+            else:
+                (out.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch")
+                 .parquet(destination.path))
+        finally:
+            batch.unpersist()
 
     writer = (windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))

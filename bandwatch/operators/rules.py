@@ -151,27 +151,34 @@ def _value_blocks(value: str, unit: int) -> Column:
     )
 
 
+def _tagged(blocks: Column, metric: int) -> Column:
+    """Blocks tagged with the index of their metric, without NULL blocks."""
+    tagged = F.transform(blocks, lambda b: F.struct(
+        F.lit(metric).alias("metric"), b["level"].alias("level"), b["block"].alias("block")))
+    return F.filter(tagged, lambda b: b["block"].isNotNull())
+
+
 def _dyadic_band_join(windows: DataFrame, rules: DataFrame, scale: int) -> DataFrame:
-    """Band join as an equi-join on (level, block). Each firing pair is produced once, by the
-    first metric whose band matches, so no deduplication is needed and identical rules each
-    keep their own row."""
+    """Band join as one equi-join on (metric, level, block), reading each side once. Each
+    firing pair is kept once, from the first metric whose band matches, so no deduplication
+    is needed and identical rules each keep their own row."""
     unit = 10**scale
-    parts = []
-    earlier: list = []
-    for m in METRICS:
-        wb = windows.where(F.col(m.average).isNotNull()).select(
-            "*", F.explode(_value_blocks(m.average, unit)).alias("_wb"))
-        rb = rules.select("*", F.explode(_band_blocks(m.low, m.high, unit)).alias("_rb"))
-        joined = wb.join(rb, (F.col("_wb.level") == F.col("_rb.level"))
-                         & (F.col("_wb.block") == F.col("_rb.block")))
+    wb = windows.select("*", F.explode(F.concat(*[
+        _tagged(_value_blocks(m.average, unit), i) for i, m in enumerate(METRICS)])).alias("_wb"))
+    rb = rules.select("*", F.explode(F.concat(*[
+        _tagged(_band_blocks(m.low, m.high, unit), i) for i, m in enumerate(METRICS)])).alias("_rb"))
+    joined = wb.join(rb, (F.col("_wb.metric") == F.col("_rb.metric"))
+                     & (F.col("_wb.level") == F.col("_rb.level"))
+                     & (F.col("_wb.block") == F.col("_rb.block")))
+    # A pair matching on several metrics is kept only where it matched its first metric.
+    first_match = None
+    for i, m in enumerate(METRICS):
+        earlier = [in_band(e.average, e.low, e.high) for e in METRICS[:i]]
+        keep = F.col("_wb.metric") == i
         for e in earlier:
-            joined = joined.where(~in_band(e.average, e.low, e.high))
-        parts.append(joined.select(*windows.columns, *rules.columns))
-        earlier.append(m)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+            keep = keep & ~e
+        first_match = keep if first_match is None else first_match | keep
+    return joined.where(first_match).select(*windows.columns, *rules.columns)
 
 
 def to_alerts(matches: DataFrame) -> DataFrame:

@@ -99,3 +99,16 @@ def test_alert_decoding(spark):
         (None, None, None, None, None, None, None),
     ]
     assert isinstance(rows[0].win_start, dt.datetime)
+
+
+def test_invalid_utf8_never_fails_the_job(spark):
+    # Made-up records with bytes that are not UTF-8.
+    pairs = [
+        (b'"\xff\xfe12"', b'{"temperature":1,"humidity":2,"event_time":1704067200}'),
+        (b'"5"', b'{"temperature":1,"note":"\xff\xfe","humidity":2,"event_time":1704067200}'),
+        (b'"6"', b'\xff\xfe\xfd'),
+    ]
+    rows = decode_readings(records(spark, pairs)).orderBy("offset").collect()
+    assert [r.id for r in rows] == [None, 5, 6]
+    assert rows[2].event_time is None
+    assert quarantine_records(records(spark, pairs)).count() >= 1

@@ -25,7 +25,7 @@ from bandwatch.operators.rules import (
 from bandwatch.operators.windows import assign_windows, window_averages
 from bandwatch.schemas import ALERT_COLUMNS, COMBINED_ROUTE
 from bandwatch.session import run_dir
-from bandwatch.sources.sinks import Destination, read_destination, write_records
+from bandwatch.sources.sinks import DESTINATION_SCHEMA, Destination, read_destination, write_records
 from bandwatch.sources.tables import read_records, read_rule_table
 
 SENSOR_TABLE = "sensor_records"
@@ -185,7 +185,7 @@ def rebuild_day_alerts(spark: SparkSession, tables_dir: str, destination_path: s
         "event_day", F.lit(day_start[:10]))
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "event_day").parquet(destination_path))
-    written = spark.read.parquet(destination_path).where(
+    written = spark.read.schema(f"{DESTINATION_SCHEMA}, event_day STRING").parquet(destination_path).where(
         (F.col("topic") == COMBINED_ROUTE) & (F.col("event_day") == F.lit(day_start[:10])))
     return decode_alert_columns(written.select(
         "key", "value", "topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset")

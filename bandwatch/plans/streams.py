@@ -14,7 +14,6 @@ from bandwatch.operators.rules import to_alerts
 from bandwatch.operators.windows import WINDOW_AVERAGE_COLUMNS
 from bandwatch.plans.backfill import ALERT_TABLE, SENSOR_TABLE, published_alerts, rules_of
 from bandwatch.schemas import (
-    ALERT_COLUMNS,
     ALERT_TOPICS,
     COMBINED_ROUTE,
     HUMIDITY_ROUTE,
@@ -24,7 +23,12 @@ from bandwatch.session import run_dir
 from bandwatch.sources.sinks import Destination, read_destination
 from bandwatch.sources.tables import stream_records
 from bandwatch.streaming.alerts import alert_matches, closed_window_averages, start_alert_job
-from bandwatch.streaming.feed import ALERT_FEED_COLUMNS, start_alert_feed, start_reading_replay
+from bandwatch.streaming.feed import (
+    ALERT_FEED_COLUMNS,
+    feed_schema,
+    start_alert_feed,
+    start_reading_replay,
+)
 from bandwatch.streaming.triggers import AVAILABLE_NOW, start
 from bandwatch.streaming.views import (
     live_readings,
@@ -94,7 +98,7 @@ def closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
               .trigger(availableNow=True))
     query = start(writer, spark, state_partitions(spark))
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/windows").select(*WINDOW_AVERAGE_COLUMNS)
+    return spark.read.schema(stream.schema).parquet(f"{work}/windows").select(*WINDOW_AVERAGE_COLUMNS)
 
 
 def alert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,21 +106,22 @@ def alert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     the preview."""
     work = run_dir(spark, "alert_preview")
     matches = alert_matches(stream_records(spark, tables_dir, SENSOR_TABLE), rules_of(spark, tables_dir))
-    query = start_preview(to_alerts(matches), f"{work}/checkpoint", f"{work}/rows",
+    alerts = to_alerts(matches)
+    query = start_preview(alerts, f"{work}/checkpoint", f"{work}/rows",
                           state_partitions=state_partitions(spark))
     query.awaitTermination()
-    return read_view(spark, f"{work}/rows", ALERT_COLUMNS)
+    return read_view(spark, f"{work}/rows", alerts.schema)
 
 
 def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert listener: the three alert topics read as one stream, delivered as typed
     alerts with their topic."""
     work = run_dir(spark, "alert_feed")
-    query = start_alert_feed(stream_records(spark, tables_dir, ALERT_TABLE), f"{work}/alerts",
-                             f"{work}/checkpoint", trigger=AVAILABLE_NOW,
+    records = stream_records(spark, tables_dir, ALERT_TABLE)
+    query = start_alert_feed(records, f"{work}/alerts", f"{work}/checkpoint", trigger=AVAILABLE_NOW,
                              state_partitions=state_partitions(spark))
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/alerts").select(*ALERT_FEED_COLUMNS)
+    return spark.read.schema(feed_schema(records)).parquet(f"{work}/alerts").select(*ALERT_FEED_COLUMNS)
 
 
 def reading_replay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,12 +139,12 @@ def live_readings_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live parsed readings refreshed every 5 seconds in update mode, stopped once the
     backlog is shown."""
     work = run_dir(spark, "live_readings_view")
-    query = start_view(live_readings(stream_records(spark, tables_dir, SENSOR_TABLE)), "update",
-                       f"{work}/checkpoint", path=f"{work}/rows",
+    view = live_readings(stream_records(spark, tables_dir, SENSOR_TABLE))
+    query = start_view(view, "update", f"{work}/checkpoint", path=f"{work}/rows",
                        state_partitions=state_partitions(spark))
     query.processAllAvailable()
     query.stop()
-    return read_view(spark, f"{work}/rows", ["id", "temperature", "humidity", "event_time"])
+    return read_view(spark, f"{work}/rows", view.schema)
 
 
 def live_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,4 +156,4 @@ def live_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
                        state_partitions=state_partitions(spark))
     query.processAllAvailable()
     query.stop()
-    return read_view(spark, f"{work}/rows", WINDOW_AVERAGE_COLUMNS, latest_only=True)
+    return read_view(spark, f"{work}/rows", view.schema, latest_only=True)

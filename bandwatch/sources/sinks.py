@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from bandwatch.session import path_exists
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -56,8 +58,15 @@ def stream_records_to(records: DataFrame, destination: Destination, checkpoint:
     return writer
 
 
+# Columns of a file destination: the record's key and value, and its topic folder.
+DESTINATION_SCHEMA = "key BINARY, value STRING, topic STRING"
+
+
 def read_destination(spark: SparkSession, destination: Destination,
                      topic: str | None = None) -> DataFrame:
-    """Records written to a file destination, optionally those of one topic."""
-    df = spark.read.parquet(destination.path)
+    """Records written to a file destination, optionally those of one topic; no rows when
+    nothing has been written."""
+    if not path_exists(spark, destination.path):
+        return spark.createDataFrame([], DESTINATION_SCHEMA)
+    df = spark.read.schema(DESTINATION_SCHEMA).parquet(destination.path)
     return df if topic is None else df.where(df.topic == topic)

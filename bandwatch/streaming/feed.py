@@ -35,6 +35,11 @@ def alert_feed(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
     return decode_alert_columns(distinct_records(records, horizon)).select(*ALERT_FEED_COLUMNS)
 
 
+def feed_schema(records: DataFrame):
+    """Schema of the alert feed's rows."""
+    return alert_feed(records).schema
+
+
 def start_alert_feed(records: DataFrame, path: str, checkpoint: str, *,
                      trigger: str | None = None, horizon: str = DEDUPE_HORIZON,
                      state_partitions: int | None = None) -> StreamingQuery:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bandwatch.operators.decode import decode_reading_columns
 from bandwatch.operators.windows import averages_from_sums, window_sums
 from bandwatch.schemas import AVERAGE_SCALE, METRICS, WINDOW_LENGTH, WINDOW_SLIDE
+from bandwatch.session import path_exists
 from bandwatch.streaming.feed import DEDUPE_HORIZON, distinct_records
 from bandwatch.streaming.triggers import start, with_trigger
 
@@ -77,9 +79,14 @@ def start_preview(stream: DataFrame, checkpoint: str, path: str | None = None, *
     return start(writer.trigger(availableNow=True), stream.sparkSession, state_partitions)
 
 
-def read_view(spark: SparkSession, path: str, columns: list[str], latest_only: bool = False) -> DataFrame:
-    """Rows a view wrote: all batches, or only the latest batch's (a complete-mode table)."""
-    df = spark.read.parquet(path)
+def read_view(spark: SparkSession, path: str, schema: StructType,
+              latest_only: bool = False) -> DataFrame:
+    """Rows a view wrote, with the view's schema: all batches, or only the latest batch's (a
+    complete-mode table); no rows when no batch has run."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
+    df = spark.read.schema(with_batch).parquet(path)
     if latest_only:
         df = df.where(F.col("batch_id") == df.agg(F.max("batch_id")).first()[0])
-    return df.select(*columns)
+    return df.select(*[f.name for f in schema.fields if f.name != "batch_id"])

@@ -47,7 +47,7 @@ def test_preview_prints_the_backlog(spark, tmp_path, capsys):
     start_preview(to_alerts(matches), str(tmp_path / "chk"), rows_path).awaitTermination()
     printed = capsys.readouterr().out
     assert "It's too hot" in printed and "win_start" in printed
-    shown = read_view(spark, rows_path, ["win_start", "code"])
+    shown = read_view(spark, rows_path, to_alerts(matches).schema)
     assert shown.count() > 0 and {r.code for r in shown.collect()} == {104}
     assert os.path.isdir(rows_path)
     # Without a folder the preview is Spark's console sink, which prints from the JVM.

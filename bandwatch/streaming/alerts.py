@@ -40,11 +40,19 @@ from bandwatch.streaming.triggers import start, with_trigger
 
 def watermarked_windows(records: DataFrame, *, delay: str = WATERMARK_DELAY,
                         length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE,
-                        dedupe: bool = True) -> DataFrame:
+                        dedupe: bool = True, max_ahead: str | None = None) -> DataFrame:
     """Timed readings of a record stream with an event-time watermark, one row per (reading,
-    window): window, topic, partition, offset, temperature, humidity."""
-    readings = decode_reading_columns(records)
-    timed = readings.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    window): window, topic, partition, offset, temperature, humidity.
+
+    The watermark follows the latest event time, so one reading from a badly set clock far in
+    the future would close every open window at once. `max_ahead` (e.g. "1 hour"), when
+    given, leaves out readings timed more than that after their record's ingest time.
+    """
+    readings = decode_reading_columns(records, keep=["timestamp"] if max_ahead else None)
+    timed = readings.where(F.col("event_time").isNotNull())
+    if max_ahead:
+        timed = timed.where(F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {max_ahead}"))
+    timed = timed.withWatermark("event_time", delay)
     windowed = timed.select(
         F.window("event_time", length, slide).alias("window"),
         *RECORD_KEY, *[m.reading for m in METRICS],
@@ -60,10 +68,12 @@ def watermarked_windows(records: DataFrame, *, delay: str = WATERMARK_DELAY,
 
 def closed_window_averages(records: DataFrame, *, delay: str = WATERMARK_DELAY,
                            length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE,
-                           scale: int = AVERAGE_SCALE, dedupe: bool = True) -> DataFrame:
+                           scale: int = AVERAGE_SCALE, dedupe: bool = True,
+                           max_ahead: str | None = None) -> DataFrame:
     """Streaming window averages; in append mode each window is emitted once, final, when the
     watermark passes its end. Columns: win_start, win_end, avg_temp, avg_hum."""
-    windowed = watermarked_windows(records, delay=delay, length=length, slide=slide, dedupe=dedupe)
+    windowed = watermarked_windows(records, delay=delay, length=length, slide=slide,
+                                   dedupe=dedupe, max_ahead=max_ahead)
     return averages_from_sums(window_sums(windowed), scale)
 
 

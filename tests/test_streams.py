@@ -159,3 +159,23 @@ def test_streaming_plan_shape(spark, tmp_path, capsys, data_root):
     # each combined partially before its shuffle.
     assert plan.count("StateStoreSave") == 2
     assert "EvalPython" not in plan
+
+
+def test_far_future_reading_can_be_kept_from_closing_windows(spark, tmp_path):
+    source = str(tmp_path / "source")
+    # Made-up readings; the last has a clock set decades ahead.
+    pairs = reading_pairs([(t, 1, t, 50) for t in (5, 20, 100)] + [(10**9, 1, 0, 50)])
+    _land(source, "a.parquet", record_rows(pairs, ingest=[at(t) for t in (5, 20, 100, 100)]),
+          1_700_000_000)
+
+    def closed(**options):
+        out = str(tmp_path / f"out{len(options)}")
+        stream = closed_window_averages(stream_record_folder(spark, source), **options)
+        (stream.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", out + "-chk").outputMode("append")
+         .trigger(availableNow=True).start().awaitTermination())
+        return {r.win_start for r in spark.read.parquet(out).collect()}
+
+    assert at(60) in closed()
+    guarded = closed(max_ahead="1 hour")
+    assert guarded == {at(-30), at(0)}

@@ -85,3 +85,9 @@ def iso_timestamp(text: Column | str) -> Column:
     t = F.trim(_col(text))
     zoned = F.when(t.rlike(_HAS_ZONE_PATTERN), t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(_ISO_DATETIME_PATTERN), zoned.try_cast("timestamp"))
+
+
+def utc_timestamp(text: str) -> Column:
+    """A literal UTC date-time, 'yyyy-MM-dd HH:mm:ss', as a TIMESTAMP, whatever the session
+    time zone."""
+    return iso_timestamp(F.lit(text))

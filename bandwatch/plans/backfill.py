@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandwatch.functions.wire import utc_timestamp
 from bandwatch.operators.counts import alert_code_counts
 from bandwatch.operators.decode import decode_alert_columns, decode_alerts, decode_readings
 from bandwatch.operators.encode import encode_alerts, encode_readings
@@ -167,7 +168,8 @@ def decoded_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rebuild_day_alerts(spark: SparkSession, tables_dir: str, destination_path: str,
                        day_start: str, day_end: str) -> DataFrame:
-    """Recompute the combined alerts of the windows lying inside [day_start, day_end) and
+    """Recompute the combined alerts of the windows lying inside [day_start, day_end) (UTC,
+    'yyyy-MM-dd HH:mm:ss') and
     replace that day's partition of the combined destination, leaving other days untouched;
     rerunning gives the same destination. Returns the day's alerts as read back.
 
@@ -176,7 +178,7 @@ def rebuild_day_alerts(spark: SparkSession, tables_dir: str, destination_path: s
     dropped right after decoding, before any shuffle. Windows crossing either edge are left
     out. A day without any alert writes nothing, so its old partition, if any, stays.
     """
-    start, end = F.to_timestamp(F.lit(day_start)), F.to_timestamp(F.lit(day_end))
+    start, end = utc_timestamp(day_start), utc_timestamp(day_end)
     inside = (F.col("event_time") >= start) & (F.col("event_time") < end)
     windows = window_averages(readings_of(spark, tables_dir, inside)).where(
         (F.col("win_start") >= start) & (F.col("win_end") <= end))

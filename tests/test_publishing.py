@@ -89,3 +89,22 @@ def test_rule_edit_applies_to_windows_closed_after_it(spark, tmp_path):
     batches = sorted(by_batch)
     assert by_batch[batches[0]] == {104}
     assert by_batch[batches[-1]] == {103}
+
+
+def test_day_rebuild_does_not_depend_on_the_session_time_zone(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/odd"
+    day = ("2025-03-04 00:00:00", "2025-03-05 00:00:00")
+
+    def rows(folder):
+        df = rebuild_day_alerts(spark, tables_dir, str(tmp_path / folder), *day)
+        picked = df.select(F.unix_seconds("win_start").alias("start"), "code")
+        return sorted((r.start, r.code) for r in picked.collect())
+
+    utc = rows("utc")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = rows("kolkata")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc and utc == shifted

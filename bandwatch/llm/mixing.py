@@ -151,7 +151,8 @@ def mix_sources(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), shar
 
     drawn = spark.range(shards).mapInArrow(
         slots, "number int, block long, pass int, shard long, slot int")
-    mixed = pieces.join(drawn, ["number", "block"]).drop("number", "block")
+    # the slots are many more than the rows they are made from, so they must not be broadcast
+    mixed = pieces.join(drawn.hint("merge"), ["number", "block"]).drop("number", "block")
     return named.select("doc_id", "size", "source_size", "target"), mixed
 
 

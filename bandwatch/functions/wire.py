@@ -17,8 +17,8 @@ _KEY_PATTERN = r'^\s*"?\s*([+-]?[0-9]+)\s*"?\s*$'
 # A finite decimal number, optionally with an exponent (the form JSON numbers are written in).
 _NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# An integer written as an optional sign and decimal digits.
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An integer written as an optional sign and decimal digits, with white space of any kind around.
+_INTEGER_PATTERN = r"(?U)^\s*([+-]?[0-9]+)\s*$"
 
 # An ISO-8601 date-time: date, 'T' or a space, time with optional seconds and fraction,
 # optional zone ('Z' or an offset).
@@ -41,8 +41,8 @@ def _col(c: Column | str) -> Column:
 def strict_int(text: Column | str) -> Column:
     """Text with surrounding white space removed, read as an INT if it is an optional sign
     followed by decimal digits and fits; NULL for anything else (fractions included)."""
-    t = F.trim(_col(text))
-    return F.when(t.rlike(_INTEGER_PATTERN), t.try_cast("int"))
+    digits = F.regexp_extract(_col(text), _INTEGER_PATTERN, 1)
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def sensor_id(key: Column | str) -> Column:
@@ -59,17 +59,17 @@ def key_text(key: Column | str) -> Column:
 
 
 def epoch_seconds(text: Column | str) -> Column:
-    """Epoch seconds written as a finite decimal number, as a DOUBLE; NULL for other text
-    (NaN, dates, words)."""
+    """Epoch seconds written as a finite decimal number, as a DECIMAL, so that nothing is
+    rounded up to the next second; NULL for other text (NaN, dates, words)."""
     t = _col(text)
-    return F.when(t.rlike(_NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(_NUMBER_PATTERN), F.trim(t).try_cast("decimal(38,18)"))
 
 
 def seconds_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds truncated to whole seconds as a UTC TIMESTAMP; NULL outside years
     1-9999 (epoch milliseconds, for one, are not usable times)."""
     s = _col(seconds)
-    usable = s.between(float(_MIN_EPOCH_SECONDS), float(_MAX_EPOCH_SECONDS))
+    usable = s.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     return F.when(usable, F.timestamp_seconds(s.cast("long")))
 
 

@@ -9,50 +9,41 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bandwatch.functions.wire import epoch_seconds, iso_timestamp, key_text, seconds_to_timestamp, sensor_id
 from bandwatch.schemas import ALERT_PAYLOAD_SCHEMA, READING_PAYLOAD_SCHEMA, RECORD_KEY
 
 READING_COLUMNS = ["id", "temperature", "humidity", "event_time"]
 
-# The message member written as a JSON string. The fixed-schema parse reads any JSON value
-# of a string field as text, so the member's type is checked on the raw JSON: inside another
-# string the quotes would be escaped and not match.
-_STRING_MESSAGE = r'"message"\s*:\s*"'
+# One JSON text as Spark should read it: nothing that JSON itself does not allow.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def by_record_key(records: DataFrame) -> DataFrame:
-    """Choose where copies of a record meet.
+def _payloads(value: Column | str, schema: T.StructType) -> Column:
+    """All JSON values in the text, read as objects with `schema`. The text is read as the inside
+    of an array, so whatever follows the first value is noticed: only an array of exactly one
+    element comes from one well-formed value."""
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
 
-    A large input has many more splits than there are cores: it is decoded where it is read
-    and only the narrow decoded columns are shuffled by record key. A small input (fewer
-    splits than cores, e.g. one file with one large row group) would leave most cores idle
-    while a few tasks parse all the JSON, so its raw records are hash-partitioned by record
-    key first; decoding then runs on every core and removing copies needs no further shuffle,
-    because the data is already partitioned by the key. Either way there is one shuffle.
-    Streaming input is left as it is.
-    """
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores, *RECORD_KEY)
 
+def _parsed_once(value: Column | str, schema: T.StructType) -> Column:
+    """A generator of the column `payloads`. The optimizer would copy a plain expression into
+    every field taken from it and so parse once per field."""
+    return F.inline(F.array(F.struct(_payloads(value, schema).alias("payloads"))))
 
-def reading_payload(value: Column | str = "value") -> Column:
-    """The reading payload parsed with the fixed schema; bad fields become NULL, a NULL,
-    malformed or non-object value gives NULL in every field."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), READING_PAYLOAD_SCHEMA)
+
+def _payload_field(name: str) -> Column:
+    return F.when(F.size("payloads") == 1, F.col("payloads")[0][name]).alias(name)
 
 
 def is_json_object(value: Column | str = "value") -> Column:
     """True when the value is one JSON object, false when it is malformed or another JSON
     value, NULL when the value is NULL."""
     v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    return F.when(v.isNotNull(), F.json_object_keys(text).isNotNull())
+    found = _payloads(v, READING_PAYLOAD_SCHEMA)
+    return F.when(v.isNotNull(), F.coalesce((F.size(found) == 1) & found[0].isNotNull(), F.lit(False)))
 
 
 def decode_reading_columns(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -68,8 +59,8 @@ def decode_reading_columns(records: DataFrame, keep: list[str] | None = None) ->
     parsed = records.select(
         *RECORD_KEY, *keep,
         sensor_id("key").alias("id"),
-        F.inline(F.array(reading_payload("value"))),
-    )
+        _parsed_once("value", READING_PAYLOAD_SCHEMA),
+    ).select(*RECORD_KEY, *keep, "id", *map(_payload_field, READING_PAYLOAD_SCHEMA.names))
     seconds = parsed.withColumn("event_time", epoch_seconds(F.col("event_time")))
     return seconds.select(
         *RECORD_KEY, *keep, "id", "temperature", "humidity",
@@ -85,26 +76,27 @@ def decode_readings(records: DataFrame, where: Column | None = None) -> DataFram
 
     Columns: topic, partition, offset, id, temperature, humidity, event_time.
     """
-    decoded = decode_reading_columns(by_record_key(records))
+    decoded = decode_reading_columns(records)
     if where is not None:
         decoded = decoded.where(where)
     return decoded.dropDuplicates(RECORD_KEY)
 
 
-def decode_alert_columns(records: DataFrame) -> DataFrame:
+def decode_alert_columns(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode each alert record (copies included) into typed alert columns, parsing each
-    payload once."""
-    text = F.col("value").cast("string")
-    payload = F.from_json(text, ALERT_PAYLOAD_SCHEMA)
-    parsed = records.select(*RECORD_KEY, key_text("key").alias("key_text"),
-                            text.rlike(_STRING_MESSAGE).alias("_string_message"),
-                            F.inline(F.array(payload)))
+    payload once, plus the raw columns named in `keep`."""
+    keep = keep or []
+    parsed = records.select(*RECORD_KEY, *keep, key_text("key").alias("key_text"),
+                            _parsed_once("value", ALERT_PAYLOAD_SCHEMA)).select(
+        *RECORD_KEY, *keep, "key_text", *map(_payload_field, ALERT_PAYLOAD_SCHEMA.names))
+    # the message is parsed as a variant, which knows whether it was written as a string
+    text = F.when(F.schema_of_variant("message") == "STRING",
+                  F.try_variant_get("message", "$", "string"))
     return parsed.select(
-        *RECORD_KEY, "key_text",
+        *RECORD_KEY, *keep, "key_text",
         iso_timestamp("win_start").alias("win_start"),
         iso_timestamp("win_end").alias("win_end"),
-        "avg_temp", "avg_hum", "code",
-        F.when(F.col("_string_message"), F.col("message")).alias("message"),
+        "avg_temp", "avg_hum", "code", text.alias("message"),
     )
 
 
@@ -112,4 +104,4 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     """One typed alert per distinct alert record, keeping its topic, partition, offset and key
     text. A NULL, cut-off or non-object value gives NULL in all six alert fields; a field of
     the wrong JSON type gives NULL in its column only."""
-    return decode_alert_columns(by_record_key(records)).dropDuplicates(RECORD_KEY)
+    return decode_alert_columns(records).dropDuplicates(RECORD_KEY)

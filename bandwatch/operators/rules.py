@@ -27,8 +27,9 @@ from bandwatch.schemas import (
     UNSET_BOUND,
 )
 
-# Most rules broadcast to every task; a few MB at ~100 bytes per rule.
-BROADCAST_RULE_LIMIT = 100_000
+# Most rules, and most bytes of them, that are broadcast and tested against every window.
+BROADCAST_RULE_LIMIT = 5_000
+BROADCAST_RULE_BYTES = 8 << 20
 
 RULE_OUTPUT_COLUMNS = ["id", "humidity_min", "humidity_max", "temperature_min",
                        "temperature_max", "code", "message"]
@@ -91,12 +92,13 @@ def match_rules(windows: DataFrame, rules: DataFrame, *,
     columns (id as rule_id) and the flags temp_match and hum_match.
 
     `rules` must be a bounded (batch) DataFrame. Its size is checked: up to `broadcast_limit`
-    rows it is broadcast and joined by a nested loop on the band condition; above it the
+    rows and BROADCAST_RULE_BYTES it is broadcast and joined by a nested loop on the band condition; above it the
     exact dyadic equi-join is used. `scale` is the number of decimals of the averages, which
     the equi-join relies on.
     """
     rules = rules.withColumnRenamed("id", "rule_id")
-    if rules.count() <= broadcast_limit:
+    number, text = rules.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("message"), F.lit(0)))).first()
+    if number <= broadcast_limit and 64 * number + (text or 0) <= BROADCAST_RULE_BYTES:
         matched = windows.join(F.broadcast(rules), fires(), "inner")
     else:
         matched = _dyadic_band_join(windows, rules, scale)

@@ -8,7 +8,7 @@ result is exactly what a downstream reader of the destination sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.functions.wire import utc_timestamp
@@ -103,12 +103,20 @@ def rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
         "win_start", "rule_id", "temp_match", "hum_match", "code")
 
 
+def alert_day() -> Column:
+    """The UTC day that an alert's window lies in; a window across midnight belongs to neither
+    day and is kept apart, under both."""
+    first, last = (F.date_format(F.to_utc_timestamp(t, F.current_timezone()), "yyyy-MM-dd")
+                   for t in ("win_start", F.col("win_end") - F.expr("INTERVAL 1 MICROSECOND")))
+    return F.when(first == last, first).otherwise(F.concat_ws("_", first, last))
+
+
 def alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill of the combined alert route: every firing (window, rule) pair as a JSON alert
     record written to the combined destination, returned as read back from it."""
     destination = Destination.files(run_dir(spark, "alert_backfill") + "/destination")
     alerts = to_alerts(matches_of(spark, tables_dir)).withColumn("route", F.lit(COMBINED_ROUTE))
-    write_records(encode_alerts(alerts), destination)
+    write_records(encode_alerts(alerts, alert_day().alias("event_day")), destination)
     return published_alerts(spark, destination, COMBINED_ROUTE)
 
 
@@ -176,7 +184,7 @@ def rebuild_day_alerts(spark: SparkSession, tables_dir: str, destination_path: s
     The destination holds JSON alert records under topic=<route>/event_day=<yyyy-MM-dd>.
     Only readings timed inside the day can fall in a window inside it, so the rest are
     dropped right after decoding, before any shuffle. Windows crossing either edge are left
-    out. A day without any alert writes nothing, so its old partition, if any, stays.
+    out. A day without any alert leaves an empty folder.
     """
     start, end = utc_timestamp(day_start), utc_timestamp(day_end)
     inside = (F.col("event_time") >= start) & (F.col("event_time") < end)
@@ -185,8 +193,9 @@ def rebuild_day_alerts(spark: SparkSession, tables_dir: str, destination_path: s
     alerts = to_alerts(match_rules(windows, rules_of(spark, tables_dir)))
     records = encode_alerts(alerts.withColumn("route", F.lit(COMBINED_ROUTE))).withColumn(
         "event_day", F.lit(day_start[:10]))
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("topic", "event_day").parquet(destination_path))
+    # the day's own folder is replaced, also when no alert is left for it
+    records.drop("topic", "event_day").write.mode("overwrite").parquet(
+        f"{destination_path}/topic={COMBINED_ROUTE}/event_day={day_start[:10]}")
     written = spark.read.schema(f"{DESTINATION_SCHEMA}, event_day STRING").parquet(destination_path).where(
         (F.col("topic") == COMBINED_ROUTE) & (F.col("event_day") == F.lit(day_start[:10])))
     return decode_alert_columns(written.select(

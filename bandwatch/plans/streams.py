@@ -22,7 +22,12 @@ from bandwatch.schemas import (
 from bandwatch.session import run_dir
 from bandwatch.sources.sinks import Destination, read_destination
 from bandwatch.sources.tables import stream_records
-from bandwatch.streaming.alerts import alert_matches, closed_window_averages, start_alert_job
+from bandwatch.streaming.alerts import (
+    alert_matches,
+    closed_window_averages,
+    fixed_rules,
+    start_alert_job,
+)
 from bandwatch.streaming.feed import (
     ALERT_FEED_COLUMNS,
     feed_schema,
@@ -105,7 +110,8 @@ def alert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print the alerts of the current backlog to the console and stop; returns every row of
     the preview."""
     work = run_dir(spark, "alert_preview")
-    matches = alert_matches(stream_records(spark, tables_dir, SENSOR_TABLE), rules_of(spark, tables_dir))
+    rules = fixed_rules(rules_of(spark, tables_dir), f"{work}/checkpoint")
+    matches = alert_matches(stream_records(spark, tables_dir, SENSOR_TABLE), rules)
     alerts = to_alerts(matches)
     query = start_preview(alerts, f"{work}/checkpoint", f"{work}/rows",
                           state_partitions=state_partitions(spark))

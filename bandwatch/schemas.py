@@ -38,7 +38,7 @@ READING_PAYLOAD_SCHEMA = T.StructType(
 )
 
 # Fixed payload schema of a published alert. Window bounds are read as text and validated as
-# ISO-8601 date-times afterwards.
+# ISO-8601 date-times afterwards; the message keeps its JSON type until it is checked.
 ALERT_PAYLOAD_SCHEMA = T.StructType(
     [
         T.StructField("win_start", T.StringType()),
@@ -46,7 +46,7 @@ ALERT_PAYLOAD_SCHEMA = T.StructType(
         T.StructField("avg_temp", T.DoubleType()),
         T.StructField("avg_hum", T.DoubleType()),
         T.StructField("code", T.IntegerType()),
-        T.StructField("message", T.StringType()),
+        T.StructField("message", T.VariantType()),
     ]
 )
 

@@ -32,3 +32,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder, on whatever file system it names."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(jpath) and system.getFileStatus(jpath).isDirectory()

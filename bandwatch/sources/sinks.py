@@ -34,12 +34,14 @@ class Destination:
 
 
 def write_records(records: DataFrame, destination: Destination, mode: str = "append") -> None:
-    """Write (topic, key, value) records in batch, each to its own topic."""
+    """Write (topic, key, value) records in batch, each to its own topic; in files,
+    those with an event_day to a folder of each day."""
     if destination.kind == "kafka":
         records.select("topic", "key", "value").write.format("kafka") \
             .options(**destination.options).save()
     else:
-        records.write.mode(mode).partitionBy("topic").parquet(destination.path)
+        folders = ["topic"] + ["event_day"] * ("event_day" in records.columns)
+        records.write.mode(mode).partitionBy(*folders).parquet(destination.path)
 
 
 def stream_records_to(records: DataFrame, destination: Destination, checkpoint: str,

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandwatch.schemas import RECORD_KEY, RECORD_SCHEMA, RULE_COLUMNS, RULE_SOURCE_SCHEMA
+from bandwatch.schemas import RECORD_SCHEMA, RULE_COLUMNS, RULE_SOURCE_SCHEMA
+from bandwatch.session import is_folder
 
 
 class RuleSourceError(ValueError):
@@ -31,22 +32,14 @@ def read_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, tables_dir: str, name: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of landed log records read as a stream from its folder, with the fixed record
-    schema (no inference). A single-file table arrives as one micro-batch.
-
-    When the table as it stands splits into fewer read tasks than there are cores (a few
-    files with large row groups), the records are hash-partitioned by record key on arrival
-    so that decoding runs on every core; a table with many splits is decoded where it is
-    read.
-    """
+    """A table of landed log records read as a stream, with the fixed record schema (no
+    inference), whether the table is one file or a folder of many. Without a limit, all files
+    present arrive as one micro-batch."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return stream_record_folder(spark, path, max_files_per_trigger)
     reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(tables_dir)
-    cores = spark.sparkContext.defaultParallelism
-    if read_table(spark, tables_dir, name).rdd.getNumPartitions() < cores:
-        stream = stream.repartition(cores, *RECORD_KEY)
-    return stream
+    return reader.parquet(tables_dir)
 
 
 def stream_record_folder(spark: SparkSession, path: str,

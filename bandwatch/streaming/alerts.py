@@ -15,6 +15,7 @@ shuffle.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -77,9 +78,18 @@ def closed_window_averages(records: DataFrame, *, delay: str = WATERMARK_DELAY,
     return averages_from_sums(window_sums(windowed), scale)
 
 
+def fixed_rules(rules: DataFrame, checkpoint: str) -> DataFrame:
+    """A copy of the rules as they are now, kept beside the checkpoint of the job that uses it. A
+    running query reads a static table again in every micro-batch, so without a copy it would see
+    parts of a file that is edited meanwhile. Each start of a job takes a copy of its own."""
+    path = f"{checkpoint.rstrip('/')}-rules/{uuid.uuid4().hex}"
+    rules.write.parquet(path)
+    return rules.sparkSession.read.schema(rules.schema).parquet(path)
+
+
 def alert_matches(records: DataFrame, rules: DataFrame, **window_options) -> DataFrame:
     """Streaming (window, firing rule) pairs with their band flags. `rules` is a batch
-    DataFrame, read once when the query is defined."""
+    DataFrame that must not change while the query runs (see `fixed_rules`)."""
     return match_rules(closed_window_averages(records, **window_options), rules)
 
 
@@ -100,7 +110,7 @@ def start_alert_job(records: DataFrame, rules: DataFrame, destination: Destinati
     with offsets and window state at `checkpoint` (a stable path: restarting from it resumes
     where the last run stopped and writes no alert twice). Returns the running query.
     `state_partitions` sizes the state of a new checkpoint (see `triggers.start`)."""
-    matches = alert_matches(records, rules, **window_options)
+    matches = alert_matches(records, fixed_rules(rules, checkpoint), **window_options)
     out = routed_alert_records(matches, routes)
     writer = stream_records_to(out, destination, checkpoint, query_name)
     return start(with_trigger(writer, trigger), records.sparkSession, state_partitions)

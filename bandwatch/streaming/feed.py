@@ -1,10 +1,10 @@
 """Streams that deliver records as they land: the alert listener and the reading replay.
 
-A landed table may hold a record twice (same topic, partition and offset). Copies are removed
-with state keyed by the record and kept for a horizon of ingest time after the newest record
-seen, so state stays bounded on an endless stream; copies land together, well within the
-horizon. Records older than the horizon behind the newest one are treated as late and are not
-delivered, so the horizon should exceed how far out of ingest order records can arrive.
+A landed table may hold a record twice (same topic, partition and offset). Records are decoded
+first; copies are then removed with narrow state keyed by the record. By default a record is
+remembered for good, so none is lost however late it lands. A `horizon` of ingest time bounds the
+state of an endless stream; records further behind the newest one are then treated as late and
+not delivered.
 """
 
 from __future__ import annotations
@@ -18,21 +18,26 @@ from bandwatch.schemas import READINGS_TOPIC, RECORD_KEY
 from bandwatch.sources.sinks import Destination, stream_records_to
 from bandwatch.streaming.triggers import start, with_trigger
 
-DEDUPE_HORIZON = "6 hours"
-
 ALERT_FEED_COLUMNS = ["topic", "partition", "offset", "key_text", "win_start", "win_end",
                       "avg_temp", "avg_hum", "code", "message"]
 
 
-def distinct_records(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """A record stream without the copies of a record that land within `horizon` of it."""
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+def distinct_readings(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Decoded readings of a record stream, one per distinct record."""
+    return _distinct(records, decode_reading_columns, horizon)
+
+
+def _distinct(records: DataFrame, decode, horizon: str | None) -> DataFrame:
+    if horizon is None:
+        return decode(records).dropDuplicates(RECORD_KEY)
+    timed = decode(records.withWatermark("timestamp", horizon), keep=["timestamp"])
+    return timed.dropDuplicatesWithinWatermark(RECORD_KEY).drop("timestamp")
 
 
-def alert_feed(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+def alert_feed(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Typed alerts with their topic, partition, offset and key text, one per distinct record.
     A malformed message becomes NULL fields in its row and never stops the feed."""
-    return decode_alert_columns(distinct_records(records, horizon)).select(*ALERT_FEED_COLUMNS)
+    return _distinct(records, decode_alert_columns, horizon).select(*ALERT_FEED_COLUMNS)
 
 
 def feed_schema(records: DataFrame):
@@ -41,7 +46,7 @@ def feed_schema(records: DataFrame):
 
 
 def start_alert_feed(records: DataFrame, path: str, checkpoint: str, *,
-                     trigger: str | None = None, horizon: str = DEDUPE_HORIZON,
+                     trigger: str | None = None, horizon: str | None = None,
                      state_partitions: int | None = None) -> StreamingQuery:
     """Deliver the alert feed to a Parquet folder; read positions and dedupe state are kept
     at `checkpoint`, so a restart resumes after the last delivered record."""
@@ -51,16 +56,15 @@ def start_alert_feed(records: DataFrame, path: str, checkpoint: str, *,
 
 
 def replay_records(records: DataFrame, topic: str = READINGS_TOPIC,
-                   horizon: str = DEDUPE_HORIZON) -> DataFrame:
+                   horizon: str | None = None) -> DataFrame:
     """Canonical keyed reading records of a record stream, one per distinct record with a
     sensor id and an event time."""
-    readings = decode_reading_columns(distinct_records(records, horizon))
-    return encode_readings(readings, topic)
+    return encode_readings(distinct_readings(records, horizon), topic)
 
 
 def start_reading_replay(records: DataFrame, destination: Destination, checkpoint: str, *,
                          topic: str = READINGS_TOPIC, trigger: str | None = None,
-                         horizon: str = DEDUPE_HORIZON,
+                         horizon: str | None = None,
                          state_partitions: int | None = None) -> StreamingQuery:
     """Republish readings as canonical keyed records. Each source record is published once,
     even across a stop and restart from the same checkpoint."""

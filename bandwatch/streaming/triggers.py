@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 AVAILABLE_NOW = "available_now"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """Apply a trigger: None runs micro-batches back to back for as long as the query runs;
@@ -21,15 +24,18 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
 
 def start(writer: DataStreamWriter, spark: SparkSession,
           state_partitions: int | None = None) -> StreamingQuery:
-    """Start a streaming query. `state_partitions`, when given, is the number of partitions of
-    its state and shuffles, fixed in a new checkpoint (a restart keeps the checkpoint's
-    number); the session's own setting is unchanged afterwards."""
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    """Start a streaming query with its state in RocksDB, on the executors' disks rather than in
+    their heap. `state_partitions`, when given, is the number of partitions of its state and
+    shuffles. Both are fixed in a new checkpoint (a restart keeps the checkpoint's own); the
+    session's settings are unchanged afterwards."""
+    wanted = {STATE_STORE_CONF: ROCKSDB}
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {key: spark.conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -11,42 +11,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from bandwatch.operators.decode import decode_reading_columns
 from bandwatch.operators.windows import averages_from_sums, window_sums
 from bandwatch.schemas import AVERAGE_SCALE, METRICS, WINDOW_LENGTH, WINDOW_SLIDE
 from bandwatch.session import path_exists
-from bandwatch.streaming.feed import DEDUPE_HORIZON, distinct_records
+from bandwatch.streaming.feed import distinct_readings
 from bandwatch.streaming.triggers import start, with_trigger
 
 LIVE_REFRESH = "5 seconds"
 
 
-def _batch_writer(path: str, show_rows: int = 0):
+def print_rows(rows: DataFrame) -> None:
+    """Print every row, text in full. The driver holds one partition of them at a time."""
+    print(" | ".join(rows.columns))
+    for row in rows.toLocalIterator():
+        print(" | ".join("NULL" if v is None else str(v) for v in row))
+
+
+def _batch_writer(path: str | None, show: bool = False):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if show_rows:
-                batch.show(show_rows, truncate=False)
-            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        if path is None:
+            print_rows(batch)
+            return
+        kept = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(kept)
+        if show:
+            print_rows(batch.sparkSession.read.schema(batch.schema).parquet(kept))
 
     return write
 
 
-def live_readings(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+def live_readings(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Every decoded reading of a record stream, NULL fields included, one per distinct record;
     lateness removes nothing from this view."""
-    return decode_reading_columns(distinct_records(records, horizon)).select(
+    return distinct_readings(records, horizon).select(
         "id", "temperature", "humidity", "event_time")
 
 
 def running_window_averages(records: DataFrame, *, length: str = WINDOW_LENGTH,
                             slide: str = WINDOW_SLIDE, scale: int = AVERAGE_SCALE,
-                            horizon: str = DEDUPE_HORIZON) -> DataFrame:
+                            horizon: str | None = None) -> DataFrame:
     """Running averages of every window seen so far; in complete mode late readings still
     count and no window is ever dropped."""
-    readings = decode_reading_columns(distinct_records(records, horizon))
+    readings = distinct_readings(records, horizon)
     windowed = readings.where(F.col("event_time").isNotNull()).select(
         F.window("event_time", length, slide).alias("window"), *[m.reading for m in METRICS])
     return averages_from_sums(window_sums(windowed), scale)
@@ -66,16 +72,11 @@ def start_view(view: DataFrame, mode: str, checkpoint: str, *, path: str | None
 
 
 def start_preview(stream: DataFrame, checkpoint: str, path: str | None = None, *,
-                  show_rows: int = 20, mode: str = "append",
-                  state_partitions: int | None = None) -> StreamingQuery:
-    """Print the rows of the current backlog to the console (up to `show_rows` per batch, text
-    not truncated) and stop once the backlog is drained. Without a path this is Spark's
-    console sink; with one, every row is also kept under it."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    if path is None:
-        writer = writer.format("console").option("truncate", False).option("numRows", show_rows)
-    else:
-        writer = writer.foreachBatch(_batch_writer(path, show_rows))
+                  mode: str = "append", state_partitions: int | None = None) -> StreamingQuery:
+    """Print all rows of the current backlog to the console, text not truncated, and stop once
+    the backlog is drained. With a path, the rows are also kept under it."""
+    writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(_batch_writer(path, show=True)))
     return start(writer.trigger(availableNow=True), stream.sparkSession, state_partitions)
 
 

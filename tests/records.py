@@ -1,6 +1,6 @@
 """Small record and rule tables built by the tests.
 
-All readings, keys and rules here are made up for the tests.
+All readings, keys and rules here are made up for the tests, except the default rules at the end.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def rules(spark, rows):
     return spark.createDataFrame(data, RULE_SOURCE_SCHEMA)
 
 
-# Four plain rules in the shape of the alert job's default rule file.
+# The four rules that an alert job starts with by default.
 DEFAULT_RULES = [
     (1, 0, 40, -999, -999, 101, "It's too dry"),
     (2, 60, 100, -999, -999, 102, "It's too wet"),

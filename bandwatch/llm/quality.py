@@ -122,5 +122,5 @@ def resample(docs: DataFrame, labels: DataFrame, *, seed: int = 0) -> DataFrame:
     total, drawn = weighed.agg(F.count("*"), F.count_if(F.col("log_weight") >= LEAST_WEIGHT)).first()
     if not drawn:
         return weighed.where("false").select("doc_id", "log_weight")
-    lowest = weighed.agg(F.percentile_approx("key", 1 - drawn / total, 1_000_000)).first()[0]
+    lowest = weighed.agg(F.percentile_approx("key", (total - drawn + 0.5) / total, 1_000_000)).first()[0]
     return weighed.where(F.col("key") >= lowest).select("doc_id", "log_weight")

@@ -30,8 +30,8 @@ from bandwatch.llm.text_arrays import (
 #: Characters (UTF-8 bytes) in a shingle, and the similarity in per cent that links two lines.
 SHINGLE, PERCENT = 8, 80
 #: Signature values: BANDS bands of ROWS values. Lines just at the similarity share a band with
-#: a chance of 1 - (1 - 0.8**3)**10 = 99.9 per cent.
-BANDS, ROWS = 10, 3
+#: a chance of 1 - (1 - 0.8**4)**14 = 99.9 per cent.
+BANDS, ROWS = 14, 4
 SKETCH = 64
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandwatch.llm.tables import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Component of every node that `links` (a, b) names, as rows (node, component), the
@@ -18,18 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     end or from a node to itself are ignored; repeated links change nothing."""
     ranked = [F.struct(F.xxhash64(c).alias("rank"), F.col(c).alias("id")).alias(c)
               for c in ("a", "b")]
-    edges = links.where("a <> b").select(*ranked).distinct().checkpoint()
+    edges = links.where("a <> b").select(*ranked).distinct().transform(stored)
     pointers: list[DataFrame] = []
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
         near = (both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to"))
-                .select("node", F.least("node", "to").alias("to")).checkpoint())
+                .select("node", F.least("node", "to").alias("to")).transform(stored))
         pointers.append(near)
         ends = [near.select(F.col("node").alias(c), F.col("to").alias(f"{c}_to"))
                 for c in ("a", "b")]
         edges = (edges.join(ends[0], "a").join(ends[1], "b").where("a_to <> b_to")
                  .select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))
-                 .distinct().checkpoint())
+                 .distinct().transform(stored))
     if not pointers:
         return links.where("a <> b").select(F.col("a").alias("node"),
                                             F.col("a").alias("component"))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bandwatch.llm.tables import stored
 from bandwatch.llm.text_arrays import mix
 
 #: Words in a block, and blocks in an output shard.
@@ -96,7 +97,7 @@ def mix_sources(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), shar
     holds one row per source."""
     spark = docs.sparkSession
     sized = docs.select("doc_id", "source", F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).transform(stored)
     buckets = max(1, -(-sized.count() // DOCS_PER_BUCKET))
     sized = sized.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
     totals = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size"))

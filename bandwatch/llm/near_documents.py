@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.similar_sets import candidate_groups, exact_links
+from bandwatch.llm.tables import stored
 from bandwatch.llm.text_arrays import slices, text_bytes, word_hashes, word_shingles
 
 #: Values that a sketch retains.
@@ -62,7 +63,7 @@ def overlap_candidates(sketches: DataFrame) -> DataFrame:
         # the values that no other document has are the rarest
         .select("id", F.explode(F.expr(
             "slice(own, 1, greatest(0, k div 2 + 1 - (k - size(own))))")).alias("own"))
-        .select("id", "own.value").checkpoint())
+        .select("id", "own.value").transform(stored))
     first = listed.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n"))
     return (listed.join(first.where("n > 1"), "value").where("a <> id")
             .select("a", F.col("id").alias("b")).distinct())
@@ -76,12 +77,12 @@ def near_duplicate_documents(docs: DataFrame, *, shingle: int = 5,
     `percent` per cent or more. A component is named by its smallest doc_id, which alone is
     kept. Texts with fewer words are one shingle; null texts and texts without words have none
     and link with nothing. Columns other than doc_id (an integer) and text are ignored."""
-    found = sketch_documents(docs, shingle).checkpoint()
+    found = sketch_documents(docs, shingle).transform(stored)
     # one document for each set: the smallest id of its copies
     single = (found.where("n_shingles > 0").groupBy("digest")
               .agg(F.min(F.struct("doc_id", "bytes", "sketch")).alias("one"))
               .select("digest", F.col("one.doc_id").alias("id"), "one.bytes", "one.sketch")
-              .checkpoint())
+              .transform(stored))
     groups = candidate_groups(overlap_candidates(single), single.select("id", "bytes"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(groups, "id")
     links = exact_links(texts, lambda column: shingle_sets(column, shingle), percent, SKETCH)

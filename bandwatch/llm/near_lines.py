@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.similar_sets import candidate_groups, exact_links
+from bandwatch.llm.tables import stored
 from bandwatch.llm.text_arrays import (
     SPACE,
     mix,
@@ -116,7 +117,7 @@ def describe_lines(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove, as rows (doc_id, line_no): those that equal or nearly equal an earlier
     line, directly or through other lines."""
-    described = describe_lines(docs).checkpoint()
+    described = describe_lines(docs).transform(stored)
     single = described.groupBy("line").agg(
         F.min(F.struct("doc_id", "line_no")).alias("at"), F.first("bytes").alias("bytes"),
         F.first("bands").alias("bands"))
@@ -136,7 +137,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     components = connected_components(exact_links(texts, line_sets, PERCENT, SKETCH))
     grouped = (single.select("line", "at").join(
         components.withColumnRenamed("node", "line"), "line", "left")
-        .select("line", "at", F.coalesce("component", "line").alias("component")).checkpoint())
+        .select("line", "at", F.coalesce("component", "line").alias("component")).transform(stored))
     earliest = grouped.groupBy("component").agg(F.min("at").alias("keeper"))
     keepers = grouped.join(earliest, "component").select("line", "keeper")
     return (described.join(keepers, "line")

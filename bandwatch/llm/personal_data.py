@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandwatch.llm.tables import stored
+
 KINDS = ("email", "ip", "card", "phone")
 #: Features of candidates are hashed into this many counts.
 FEATURES = 4096
@@ -181,7 +183,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     scanned = docs.select("doc_id", "text").mapInArrow(
         scan, f"doc_id {kind}, exact string, candidates array<struct<span: string, exact: boolean, "
-              "votes: array<int>, features: array<int>>>").checkpoint()
+              "votes: array<int>, features: array<int>>>").transform(stored)
     every = scanned.select(F.explode("candidates").alias("c")).select("c.*")
     truth = estimate_labelers({tuple(r.votes): r["count"]
                                for r in every.groupBy("votes").count().collect()})

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandwatch.llm.tables import stored
 from bandwatch.llm.text_arrays import SPACE, mix, slices, text_bytes, word_hashes
 
 #: Labelled documents that the models are fitted on at most, and n-gram buckets (a power of 2).
@@ -118,7 +119,7 @@ def resample(docs: DataFrame, labels: DataFrame, *, seed: int = 0) -> DataFrame:
     same sample."""
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = (log_weights(docs, fit_ratios(docs, labels)).where("log_weight IS NOT NULL")
-               .withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))).checkpoint())
+               .withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))).transform(stored))
     total, drawn = weighed.agg(F.count("*"), F.count_if(F.col("log_weight") >= LEAST_WEIGHT)).first()
     if not drawn:
         return weighed.where("false").select("doc_id", "log_weight")

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandwatch.llm.tables import stored
 from bandwatch.llm.text_arrays import prefix_sums, slices, substring_hashes, text_bytes
 
 #: Bytes of a repeated string.
@@ -28,15 +29,17 @@ LENGTH = 100
 PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
 COVERED = LENGTH - PERIOD + 1
 BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
+#: Buckets are sorted in so many turns, each with its share of the suffixes on disk.
+TURNS = 2
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Texts in blocks: block, doc_ids (ascending), ends of the texts, text (compressed)."""
+    """Texts in blocks: block, doc_ids (ascending), ends of the texts, text (compressed). Blocks
+    are numbered in the order of their documents."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, size = TaskContext.get().partitionId() << 32, [], 0
 
         def row() -> pa.RecordBatch:
-            held.sort(key=lambda d: d[0])
             raw = b"".join(text for _, text in held)
             return pa.RecordBatch.from_arrays([
                 pa.array([block]), pa.array([[i for i, _ in held]], pa.list_(pa.int64())),
@@ -57,7 +60,9 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if held:
             yield row()
 
-    return docs.select("doc_id", "text").mapInArrow(
+    ordered = (docs.select("doc_id", "text").repartitionByRange("doc_id")
+               .sortWithinPartitions("doc_id", "text"))
+    return ordered.mapInArrow(
         build, "block long, doc_ids array<long>, ends array<long>, text binary")
 
 
@@ -82,23 +87,20 @@ class _Block:
         flat = np.concatenate(found) if found else np.zeros(0, np.int64)
         return flat[flat + COVERED <= ends]
 
-    def tied(self, repeated: np.ndarray) -> np.ndarray:
-        """Suffixes of at least LENGTH bytes that a repeated cover string follows in time."""
+    def tied(self, found: list[dict], buckets: int) -> np.ndarray:
+        """Suffixes of at least LENGTH bytes that a repeated cover string follows in time, `found`
+        telling which of the block's cover strings other blocks have."""
         cover = self.cover()
-        hashes = self.hashes(cover, COVERED)
-        own, counts = np.unique(hashes, return_counts=True)
-        shared = np.union1d(own[counts > 1], repeated)
+        own, place, counts = np.unique(self.hashes(cover, COVERED), return_inverse=True,
+                                       return_counts=True)
+        hits = cover[((counts > 1) | _found(own, found, buckets))[place]]
         marks = np.zeros(len(self.raw) + 1, np.int32)
-        hits = cover[np.isin(hashes, shared)]
         np.add.at(marks, np.maximum(hits - PERIOD + 1, 0), 1)
         np.add.at(marks, hits + 1, -1)
         starts = np.flatnonzero(np.cumsum(marks[:-1]) > 0)
         ends = self.offsets[np.searchsorted(self.offsets, starts, side="right")]
         return starts[starts + LENGTH <= ends]
 
-    def owners(self, starts: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, starts, side="right") - 1
-
 
 def _over_blocks(rows: DataFrame, work: Callable[[_Block, dict], list[dict]], schema: str,
                  kinds: dict) -> DataFrame:
@@ -111,44 +113,61 @@ def _over_blocks(rows: DataFrame, work: Callable[[_Block, dict], list[dict]], sc
     return rows.mapInArrow(run, schema)
 
 
-def _dealt(block: int, hashes: np.ndarray, docs: np.ndarray | None, buckets: int) -> list[dict]:
-    """Sorted hashes (and their documents) of a block, dealt into buckets by value."""
+def _edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Offsets of the buckets in sorted hashes, which are dealt by value."""
     number = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    edges = np.searchsorted(number, np.arange(buckets + 1, dtype=np.uint64))
-    return [{"bucket": i, "block": block, "hashes": hashes[a:b].tobytes(),
-             "docs": b"" if docs is None else docs[a:b].tobytes()}
-            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
+    return np.searchsorted(number, np.arange(buckets + 1, dtype=np.uint64))
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as steps, their lowest bytes first: the high bytes of steps are mostly zero
+    and vanish when Spark compresses the shuffle."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
 
+def _dealt(block: int, hashes: np.ndarray, buckets: int, turn: int = 0, turns: int = 1
+           ) -> list[dict]:
+    """Sorted distinct hashes of a block, dealt into the buckets whose turn it is."""
+    edges = _edges(hashes, buckets)
+    return [{"bucket": i, "block": block, "hashes": _packed(hashes[edges[i]:edges[i + 1]])}
+            for i in range(turn, buckets, turns) if edges[i + 1] > edges[i]]
 
-def _sorted_buckets(dealt: DataFrame) -> DataFrame:
-    """Sort each bucket. Returns to every block (block, hashes) those of its hashes that another
-    block has too: all of them, or with documents given, those whose first is an earlier one."""
+
+def _found(hashes: np.ndarray, found: list[dict] | None, buckets: int) -> np.ndarray:
+    """Which of a block's sorted distinct hashes the sorted buckets marked."""
+    marks, edges = np.zeros(len(hashes), bool), _edges(hashes, buckets)
+    for part in found or []:
+        a, b = edges[part["bucket"]], edges[part["bucket"] + 1]
+        marks[a:b] = np.unpackbits(np.frombuffer(part["marks"], np.uint8), count=b - a)
+    return marks
+
+
+def _sorted_buckets(dealt: DataFrame, name: str, *, first: bool) -> DataFrame:
+    """Sort each bucket and tell every block (block, `name`), by one bit for each hash that it
+    sent, which of them another block has too; the first block that has one only with `first`."""
     def sort(key: tuple, group: pa.Table) -> pa.Table:
-        blocks = group.column("block").to_numpy()
-        parts = [np.frombuffer(h, np.uint64) for h in group.column("hashes").to_pylist()]
-        docs = [np.frombuffer(d, np.int64) for d in group.column("docs").to_pylist()]
-        values, home = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-        first = np.concatenate(docs)
-        order = np.lexsort((first, values)) if len(first) else np.argsort(values)
+        group = group.sort_by("block")
+        parts = [_unpacked(data) for data in group.column("hashes").to_pylist()]
+        values = np.concatenate(parts)
+        order = np.argsort(values, kind="stable")
         ranked = values[order]
         same = ranked[1:] == ranked[:-1]
         again = np.append(False, same)
-        if not len(first):
+        if first:
             again |= np.append(same, False)
-        found = order[again]
-        found = found[np.argsort(home[found], kind="stable")]
-        edges = np.searchsorted(home[found], np.arange(len(parts) + 1))
-        rows = [(blocks[i], np.sort(values[found[a:b]]).tobytes())
-                for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
-        return pa.table({"block": pa.array([r[0] for r in rows], pa.int64()),
-                         "hashes": pa.array([r[1] for r in rows], pa.binary())})
-
-    return (dealt.groupBy("bucket").applyInArrow(sort, "block long, hashes binary")
-            .groupBy("block").agg(F.collect_list("hashes").alias("found")))
-
+        marks = np.zeros(len(values), bool)
+        marks[order] = again
+        own = np.split(marks, np.cumsum([len(part) for part in parts])[:-1])
+        return pa.table({"block": group.column("block"), "bucket": group.column("bucket"),
+                         "marks": pa.array([np.packbits(m).tobytes() for m in own])})
 
-def _hashes(row: dict, name: str) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(row[name] or []), np.uint64))
+    return (dealt.groupBy("bucket").applyInArrow(sort, "block long, bucket int, marks binary")
+            .groupBy("block").agg(F.collect_list(F.struct("bucket", "marks")).alias(name)))
 
 
 def remove_repeated_passages(docs: DataFrame, *, with_text: bool = False) -> DataFrame:
@@ -158,27 +177,28 @@ def remove_repeated_passages(docs: DataFrame, *, with_text: bool = False) -> Dat
     Texts are UTF-8 bytes, a null text is empty, and strings never cross documents. All strings
     are judged on the input. Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes),
     kept_sha256 (hexadecimal, of what is left) and, with `with_text`, kept (what is left)."""
-    blocks = _blocks(docs).checkpoint()
+    blocks = stored(_blocks(docs))
     total = blocks.agg(F.sum(F.expr("element_at(ends, -1)"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-    dealt_schema = "bucket int, block long, hashes binary, docs binary"
-    dealt_kinds = {"bucket": pa.int32(), "block": pa.int64(), "hashes": pa.binary(),
-                   "docs": pa.binary()}
+    dealt_schema = "bucket int, block long, hashes binary"
+    dealt_kinds = {"bucket": pa.int32(), "block": pa.int64(), "hashes": pa.binary()}
 
     def cover_ranks(block: _Block, row: dict) -> list[dict]:
-        return _dealt(block.block, np.unique(block.hashes(block.cover(), COVERED)), None, buckets)
+        return _dealt(block.block, np.unique(block.hashes(block.cover(), COVERED)), buckets)
 
-    def suffixes(block: _Block, row: dict) -> list[dict]:
-        starts = block.tied(_hashes(row, "found"))
-        values, first = np.unique(block.hashes(starts, LENGTH), return_index=True)
-        return _dealt(block.block, values, block.doc_ids[block.owners(starts[first])], buckets)
+    def suffixes(turn: int) -> Callable[[_Block, dict], list[dict]]:
+        return lambda block, row: _dealt(
+            block.block, np.unique(block.hashes(block.tied(row["shared"], buckets), LENGTH)),
+            buckets, turn, TURNS)
 
     def cut(block: _Block, row: dict) -> list[dict]:
-        starts = block.tied(_hashes(row, "found"))
-        hashes = block.hashes(starts, LENGTH)
+        starts = block.tied(row["shared"], buckets)
+        own, first, place = np.unique(block.hashes(starts, LENGTH), return_index=True,
+                                      return_inverse=True)
         repeat = np.ones(len(starts), bool)
-        repeat[np.unique(hashes, return_index=True)[1]] = False
-        repeat |= np.isin(hashes, _hashes(row, "earlier"))
+        repeat[first] = False
+        for turn in range(TURNS):
+            repeat |= _found(own, row[f"earlier_{turn}"], buckets)[place]
         marks = np.zeros(len(block.raw) + 1, np.int32)
         np.add.at(marks, starts[repeat], 1)
         np.add.at(marks, starts[repeat] + LENGTH, -1)
@@ -193,11 +213,16 @@ def remove_repeated_passages(docs: DataFrame, *, with_text: bool = False) -> Dat
                          **({"kept": kept} if with_text else {})})
         return rows
 
-    repeated = _sorted_buckets(_over_blocks(blocks, cover_ranks, dealt_schema, dealt_kinds))
-    marked = blocks.join(repeated, "block", "left").checkpoint()
-    earlier = _sorted_buckets(_over_blocks(marked, suffixes, dealt_schema, dealt_kinds))
+    shared = stored(_sorted_buckets(
+        _over_blocks(blocks, cover_ranks, dealt_schema, dealt_kinds), "shared", first=True))
+    marked = blocks.join(shared, "block", "left")
+    judged = marked
+    for turn in range(TURNS):
+        judged = judged.join(stored(_sorted_buckets(
+            _over_blocks(marked, suffixes(turn), dealt_schema, dealt_kinds),
+            f"earlier_{turn}", first=False)), "block", "left")
     return _over_blocks(
-        marked.join(earlier.withColumnRenamed("found", "earlier"), "block", "left"), cut,
+        judged, cut,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
         + ", kept binary" * with_text,
         {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(),

@@ -10,6 +10,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bandwatch.llm.tables import stored
+
 #: Terms whose votes are summed in packed counters before they are added up in full.
 TERMS_PER_PART = 1 << 20
 #: Longest word length that adds weight. Short words are mostly those that all texts share.
@@ -79,7 +81,7 @@ def next_documents(docs: DataFrame) -> DataFrame:
                         .alias("n_chars"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (sized.repartitionByRange(parts, "doc_id")
-              .withColumn("part", F.spark_partition_id()).checkpoint())
+              .withColumn("part", F.spark_partition_id()).transform(stored))
     # neighbours inside a range; the ends of the ranges, a row or two each, are joined to them
     ends = ranged.groupBy("part").agg(F.min_by(F.struct("doc_id", "n_chars"), "doc_id").alias("low"),
                                       F.max_by(F.struct("doc_id", "n_chars"), "doc_id").alias("high"))
@@ -107,7 +109,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint (hexadecimal),
     near_edited and near_next (likeness to the edited text and to the next document), and
     n_near: how many other fingerprints lie within 3 bits. Null texts are empty."""
-    order = next_documents(docs).checkpoint()
+    order = next_documents(docs).transform(stored)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     starts = (texts.join(order.select("doc_id", "previous_id", "needed"), "doc_id")
               .select(F.col("previous_id").alias("doc_id"),
@@ -119,7 +121,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     found = fingerprints(both, "doc_id", "edited", "sha256").groupBy("doc_id").agg(
         F.max("sha256").alias("edited_sha256"),
         F.max(F.expr("IF(edited, null, fingerprint)")).alias("own"),
-        F.max(F.expr("IF(edited, fingerprint, null)")).alias("changed")).checkpoint()
+        F.max(F.expr("IF(edited, fingerprint, null)")).alias("changed")).transform(stored)
     near = within_radius(found.select(F.col("own").alias("fingerprint")))
     counts = near.select(F.explode(F.array("a", "b")).alias("own")).groupBy("own").agg(
         F.count("*").alias("n_near"))

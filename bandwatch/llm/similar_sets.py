@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.llm.components import connected_components
+from bandwatch.llm.tables import stored
 
 #: Bytes of text that one block of a group holds.
 BLOCK_BYTES = 4 << 20
@@ -78,7 +79,7 @@ def candidate_groups(candidates: DataFrame, sizes: DataFrame) -> DataFrame:
     being the (group_id, low, high) in which the text `id` is compared. `sizes` has (id, bytes)."""
     members = (connected_components(candidates)
                .select(F.col("node").alias("id"), F.col("component").alias("group_id"))
-               .join(sizes, "id").checkpoint())
+               .join(sizes, "id").transform(stored))
     blocks = members.groupBy("group_id").agg(
         F.ceil(F.sum("bytes") / F.lit(BLOCK_BYTES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int")

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandwatch.llm.tables import stored
+
 RECORDS, INDEX = "archive/records.warc.gz", "indexes/index.cdxj"
 #: Compressed bytes of records after which a task begins another archive file.
 ARCHIVE_BYTES = 8 << 20
@@ -113,10 +115,10 @@ def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     one payload of at least `min_bytes` bytes, that with the largest page_id stores it."""
     payloads = pages.select("page_id", F.coalesce("html", F.lit("")).cast("binary").alias("html"))
     known = payloads.where(F.length("html") >= min_bytes).select(
-        "page_id", F.unhex(F.sha1("html")).alias("digest")).checkpoint()
-    stored = (known.groupBy("digest").agg(F.max("page_id").alias("refers_to"),
-                                          F.count("*").alias("n")).where("n > 1"))
-    return (known.join(stored, "digest").where("page_id <> refers_to")
+        "page_id", F.unhex(F.sha1("html")).alias("digest")).transform(stored)
+    repeated = (known.groupBy("digest").agg(F.max("page_id").alias("refers_to"),
+                                            F.count("*").alias("n")).where("n > 1"))
+    return (known.join(repeated, "digest").where("page_id <> refers_to")
             .select("page_id", "refers_to"))
 
 

@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     contracts the links along these pointers, which leaves a fraction of the nodes, whatever the
     shape: long chains and huge stars take a logarithmic number of rounds. Minima are combined
     before they are shuffled, and joins on a node with very many links can be split by Spark.
-    Each round is checkpointed in the folder that spark.checkpoint.dir names. Links with a null
+    Each round is written to the folder that spark.checkpoint.dir names. Links with a null
     end or from a node to itself are ignored; repeated links change nothing."""
     ranked = [F.struct(F.xxhash64(c).alias("rank"), F.col(c).alias("id")).alias(c)
               for c in ("a", "b")]

@@ -132,8 +132,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                                      .alias("wanted")))
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
              .join(wanted, "doc_id")
-             .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-             .select("w.id", F.expr("lines[w.line_no]").alias("text"), "w.tasks"))
+             # each text is split once, and no row carries more than its own line
+             .select(F.expr("""inline(transform(array(split(text, '\n')), lines -> transform(
+                 wanted, w -> struct(w.id AS id, lines[w.line_no] AS text, w.tasks AS tasks)))[0])""")))
     components = connected_components(exact_links(texts, line_sets, PERCENT, SKETCH))
     grouped = (single.select("line", "at").join(
         components.withColumnRenamed("node", "line"), "line", "left")

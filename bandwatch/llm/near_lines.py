@@ -19,16 +19,10 @@ from pyspark.sql import functions as F
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.similar_sets import candidate_groups, exact_links
 from bandwatch.llm.tables import stored
-from bandwatch.llm.text_arrays import (
-    SPACE,
-    mix,
-    prefix_sums,
-    slices,
-    substring_hashes,
-    text_bytes,
-)
-
-#: Characters (UTF-8 bytes) in a shingle, and the similarity in per cent that links two lines.
+from bandwatch.llm.text_arrays import SPACE, mix, slices, text_bytes
+
+#: Characters (UTF-8 bytes) in a shingle, as many as a 64-bit number holds, and the similarity
+#: in per cent that links two lines.
 SHINGLE, PERCENT = 8, 80
 #: Signature values: BANDS bands of ROWS values. Lines just at the similarity share a band with
 #: a chance of 1 - (1 - 0.8**4)**14 = 99.9 per cent.
@@ -46,10 +40,14 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _shingle_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the SHINGLE bytes from every position; windows past the end are cut."""
-    sums = prefix_sums(data)
-    starts = np.arange(len(data))
-    return substring_hashes(sums, starts, np.minimum(starts + SHINGLE, len(data)))
+    """Hash of the SHINGLE bytes from every position, which are one 64-bit number; zeros follow
+    the last byte."""
+    padded = np.append(data, np.zeros(2 * SHINGLE, np.uint8))
+    count = -(-len(data) // SHINGLE)
+    numbers = np.empty(count * SHINGLE, np.uint64)
+    for i in range(SHINGLE):
+        numbers[i::SHINGLE] = padded[i:i + count * SHINGLE].view(np.uint64)
+    return mix(numbers[:len(data)])
 
 
 def line_sets(lines: pa.Array) -> list[np.ndarray]:
@@ -73,8 +71,9 @@ def _bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     short = np.append(short, np.uint32(0))
     keys = np.zeros((BANDS, len(starts)), np.uint64)
+    values = np.empty_like(short)
     for k, factor in enumerate(factors):
-        least = np.minimum.reduceat(short * factor, edges)[::2]
+        least = np.minimum.reduceat(np.multiply(short, factor, out=values), edges)[::2]
         keys[k // ROWS] = mix(keys[k // ROWS] * np.uint64(31) + least + np.uint64(k))
     return keys
 
@@ -84,7 +83,7 @@ def describe_lines(docs: DataFrame) -> DataFrame:
     bytes, and its band keys (none for a line shorter than a shingle)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, limit=1 << 18):
+            for part in slices(batch, limit=1 << 16):
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, first = line_spans(data, offsets)
                 inked = np.concatenate([[0], np.cumsum(~SPACE[data])])
@@ -118,9 +117,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove, as rows (doc_id, line_no): those that equal or nearly equal an earlier
     line, directly or through other lines."""
     described = describe_lines(docs).transform(stored)
-    single = described.groupBy("line").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("at"), F.first("bytes").alias("bytes"),
-        F.first("bands").alias("bands"))
+    single = (described.groupBy("line").agg(
+        F.min(F.struct("doc_id", "line_no", "bytes", "bands")).alias("one"),
+        F.count("*").alias("copies"))
+        .select("line", F.struct("one.doc_id", "one.line_no").alias("at"), "one.bytes",
+                "one.bands", "copies").transform(stored))
     keys = single.select("line", F.explode("bands").alias("key"))
     # equal lines are one row here, so a key's rows are as many as its different lines
     same = Window.partitionBy("key")
@@ -135,12 +136,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
              # each text is split once, and no row carries more than its own line
              .select(F.expr("""inline(transform(array(split(text, '\n')), lines -> transform(
                  wanted, w -> struct(w.id AS id, lines[w.line_no] AS text, w.tasks AS tasks)))[0])""")))
-    components = connected_components(exact_links(texts, line_sets, PERCENT, SKETCH))
-    grouped = (single.select("line", "at").join(
-        components.withColumnRenamed("node", "line"), "line", "left")
-        .select("line", "at", F.coalesce("component", "line").alias("component")).transform(stored))
-    earliest = grouped.groupBy("component").agg(F.min("at").alias("keeper"))
-    keepers = grouped.join(earliest, "component").select("line", "keeper")
+    components = connected_components(exact_links(texts, line_sets, PERCENT, SKETCH)).transform(stored)
+    linked = single.select(F.col("line").alias("node"), "at").join(components, "node")
+    earliest = linked.groupBy("component").agg(F.min("at").alias("keeper"))
+    linked = components.join(earliest, "component").select(F.col("node").alias("line"), "keeper")
+    keepers = (single.select("line", "at", "copies").join(linked, "line", "left")
+               .where("copies > 1 OR keeper IS NOT NULL")
+               .select("line", F.coalesce("keeper", "at").alias("keeper")))
     return (described.join(keepers, "line")
             .where(F.struct("doc_id", "line_no") != F.col("keeper")).select("doc_id", "line_no"))
 

@@ -9,6 +9,7 @@ misses no connection."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.tables import stored
+from bandwatch.llm.text_arrays import slices
 
 #: Bytes of text that one block of a group holds.
 BLOCK_BYTES = 4 << 20
@@ -92,17 +94,39 @@ def candidate_groups(candidates: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def exact_links(texts: DataFrame, sets_of: SetsOf, percent: int, sketch: int) -> DataFrame:
     """Links (a, b) between the `texts` (id, text, tasks) of each task, by their whole sets."""
-    def compare(key: tuple, groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list = []
-        sets: list[np.ndarray] = []
-        for batch in groups:
-            ids += batch.column("id").to_pylist()
-            sets += sets_of(batch.column("text"))
-        links = spanning_links(sets, percent, sketch)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([ids[link[side]] for link in links], pa.int64()) for side in (0, 1)],
-            ["a", "b"])
-
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, ids, sets, links = None, [], [], []
+
+        def finish() -> None:
+            links.extend((ids[i], ids[j]) for i, j in spanning_links(sets, percent, sketch))
+            ids.clear()
+            sets.clear()
+
+        def found() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)],
+                ["a", "b"])
+            links.clear()
+            return batch
+
+        for batch in batches:
+            for part in slices(batch):
+                tasks = part.column("task").to_numpy()
+                own_ids, own_sets = part.column("id").to_pylist(), sets_of(part.column("text"))
+                cuts = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
+                for start, stop in pairwise(cuts):
+                    if tasks[start] != current:
+                        finish()
+                        current = tasks[start]
+                    ids += own_ids[start:stop]
+                    sets += own_sets[start:stop]
+            yield found()
+        finish()
+        yield found()
+
+    # most tasks are tiny, so a partition's tasks come as one sorted stream; if two of them
+    # should share a hash, they are merely compared together
     return (texts.select("id", "text", F.explode("tasks").alias("task"))
-            .select("id", "text", "task.*").groupBy("group_id", "low", "high")
-            .applyInArrow(compare, "a long, b long"))
+            .select("id", "text", F.xxhash64("task").alias("task"))
+            .repartition("task").sortWithinPartitions("task")
+            .mapInArrow(compare, "a long, b long"))

@@ -70,11 +70,14 @@ def _bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     edges = np.stack([starts, ends - SHINGLE + 1], axis=1).ravel()
     factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     short = np.append(short, np.uint32(0))
-    keys = np.zeros((BANDS, len(starts)), np.uint64)
     values = np.empty_like(short)
+    least = np.empty((BANDS, ROWS, len(starts)), np.uint64)
     for k, factor in enumerate(factors):
-        least = np.minimum.reduceat(np.multiply(short, factor, out=values), edges)[::2]
-        keys[k // ROWS] = mix(keys[k // ROWS] * np.uint64(31) + least + np.uint64(k))
+        least[k // ROWS, k % ROWS] = np.minimum.reduceat(
+            np.multiply(short, factor, out=values), edges)[::2]
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(starts), axis=1)
+    for row in range(ROWS):
+        keys = mix(keys * np.uint64(31) + least[:, row])
     return keys
 
 
@@ -136,7 +139,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
              # each text is split once, and no row carries more than its own line
              .select(F.expr("""inline(transform(array(split(text, '\n')), lines -> transform(
                  wanted, w -> struct(w.id AS id, lines[w.line_no] AS text, w.tasks AS tasks)))[0])""")))
-    components = connected_components(exact_links(texts, line_sets, PERCENT, SKETCH)).transform(stored)
+    links = exact_links(texts, line_sets, PERCENT, SKETCH)
+    components = connected_components(links).transform(stored)
     linked = single.select(F.col("line").alias("node"), "at").join(components, "node")
     earliest = linked.groupBy("component").agg(F.min("at").alias("keeper"))
     linked = components.join(earliest, "component").select(F.col("node").alias("line"), "keeper")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.similar_sets import candidate_groups, exact_links
 from bandwatch.llm.tables import stored
-from bandwatch.llm.text_arrays import SPACE, mix, slices, text_bytes
+from bandwatch.llm.text_arrays import SPACE, distinct, mix, slices, text_bytes
 
 #: Characters (UTF-8 bytes) in a shingle, as many as a 64-bit number holds, and the similarity
 #: in per cent that links two lines.
@@ -57,7 +57,7 @@ def line_sets(lines: pa.Array) -> list[np.ndarray]:
     out = []
     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
         if b - a >= SHINGLE:
-            out.append(np.unique(hashes[a:b - SHINGLE + 1]))
+            out.append(distinct(hashes[a:b - SHINGLE + 1]))
         else:
             whole = hashlib.blake2b(data[a:b].tobytes(), digest_size=8).digest()
             out.append(np.frombuffer(whole, np.uint64)[:b > a])

@@ -49,6 +49,7 @@ def spanning_links(sets: list[np.ndarray], percent: int, sketch: int) -> list[tu
     sketches = np.zeros((len(sets), sketch), np.uint64)
     for i in np.flatnonzero(large):
         sketches[i] = sets[i][:sketch]
+    reached = np.zeros(len(sets), bool)
     links, rest = [], np.flatnonzero(sizes > 0)
     queue: list[int] = []
     while len(rest):
@@ -72,7 +73,8 @@ def spanning_links(sets: list[np.ndarray], percent: int, sketch: int) -> list[tu
         found = near[100 * both >= percent * (sizes[near] + sizes[i] - both)]
         links += [(i, int(j)) for j in found]
         queue += found.tolist()
-        rest = np.setdiff1d(rest, found, assume_unique=True)
+        reached[found] = True
+        rest = rest[~reached[rest]]
     return links
 
 

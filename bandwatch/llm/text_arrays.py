@@ -45,6 +45,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values of a short array, with less overhead than np.unique."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and each text's offsets in them; a null text is empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
@@ -112,4 +120,4 @@ def word_shingles(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(width):
         h = (h + words[i:i + count]) * np.uint64(BASE)
         h ^= h >> np.uint64(32)
-    return np.unique(mix(h))
+    return distinct(mix(h))

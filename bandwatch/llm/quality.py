@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bandwatch.llm.tables import stored
 from bandwatch.llm.text_arrays import SPACE, mix, slices, text_bytes, word_hashes
 
-#: Labelled documents that the models are fitted on at most, and n-gram buckets (a power of 2).
+#: Good documents that the target model is fitted on at most, and n-gram buckets (a power of 2).
 MOST_LABELLED, BUCKET_BITS = 20_000, 18
 #: Counts added to both models, so that rare n-grams say little.
 PRIOR = 4.0
@@ -64,25 +64,31 @@ def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     size = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2, size), np.int64)  # words or shapes; raw or target
+        counts = np.zeros((2, 2, size), np.int64)  # raw or target; words or shapes
         for batch in batches:
             for part in slices(batch):
                 *grams, first = hashed_ngrams(part.column("text"))
                 good = np.repeat(part.column("good").to_numpy(zero_copy_only=False),
                                  np.diff(first))
-                for own, buckets in zip(counts, grams, strict=True):
-                    own[0] += np.bincount(buckets, minlength=size)
-                    own[1] += np.bincount(buckets[good], minlength=size)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])
-
-    known = (labels.where("quality IS NOT NULL").select(
-        F.col("doc_id").alias("labelled"),
-        F.expr("quality = 1 AND coalesce(toxic, 0) = 0").alias("good"))
-        .orderBy(F.xxhash64("labelled"), "labelled").limit(MOST_LABELLED))
-    sample = docs.join(F.broadcast(known), F.col("doc_id") == F.col("labelled"))
-    rows = sample.select("text", "good").repartition(8).mapInArrow(count, "counts binary").collect()
-    raw, target = sum((np.frombuffer(r.counts, np.int64).reshape(2, 2, size) for r in rows),
-                      np.zeros((2, 2, size), np.int64)).swapaxes(0, 1)
+                for kind, buckets in enumerate(grams):
+                    counts[0, kind] += np.bincount(buckets, minlength=size)
+                    if good.any():
+                        counts[1, kind] += np.bincount(buckets[good], minlength=size)
+        flat = counts.ravel()
+        seen = np.flatnonzero(flat)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(flat[seen])],
+                                         ["bucket", "n"])
+
+    known = (labels.where("quality = 1 AND coalesce(toxic, 0) = 0")
+             .select(F.col("doc_id").alias("labelled")).distinct()
+             .orderBy(F.xxhash64("labelled"), "labelled").limit(MOST_LABELLED))
+    sums = (docs.join(F.broadcast(known), F.col("doc_id") == F.col("labelled"), "left")
+            .select("text", F.col("labelled").isNotNull().alias("good"))
+            .mapInArrow(count, "bucket int, n long")
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(4 * size, np.int64)
+    counts[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
+    raw, target = counts.reshape(2, 2, size)
     share = target.sum(axis=1, keepdims=True) / np.maximum(raw.sum(axis=1, keepdims=True), 1)
     return np.log((target + PRIOR) / (raw * share + PRIOR)).astype(np.float32)
 
@@ -112,7 +118,8 @@ def resample(docs: DataFrame, labels: DataFrame, *, seed: int = 0) -> DataFrame:
     """Documents drawn by importance resampling, as rows (doc_id, log_weight).
 
     `labels` (doc_id, quality, toxic) names good texts (quality 1, not toxic) and others; the
-    models are fitted on at most MOST_LABELLED of them, all `docs` (doc_id, text) are weighed.
+    target model is fitted on at most MOST_LABELLED good ones, the raw model on all `docs`
+    (doc_id, text), and all are weighed.
     As many documents are drawn as weigh LEAST_WEIGHT or more; clean texts lie well above it and
     junk far below, so chance decides only between those near it. Null texts and texts without
     words are never drawn. Without labels all weights are 0. The same input and seed give the

@@ -25,8 +25,9 @@ MOST_LABELLED, BUCKET_BITS = 20_000, 18
 PRIOR = 4.0
 #: Words in a row that are weighed together; a document is as good as its worst passage.
 PASSAGE = 24
-#: Log weight below which a document is not counted among those to draw.
-LEAST_WEIGHT = -6.0
+#: Log weight below which a document is not counted among those to draw. It was chosen on labelled
+#: texts that the models were not fitted on, weighing toxic texts caught against clean ones lost.
+LEAST_WEIGHT = -3.0
 
 _KIND = np.full(256, 4, np.uint64)
 _KIND[65:91], _KIND[97:123], _KIND[48:58], _KIND[128:] = 1, 2, 3, 5

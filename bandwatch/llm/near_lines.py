@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.similar_sets import candidate_groups, exact_links
 from bandwatch.llm.tables import stored
-from bandwatch.llm.text_arrays import SPACE, distinct, mix, slices, text_bytes
+from bandwatch.llm.text_arrays import BASE, SPACE, distinct, mix, slices, text_bytes
 
-#: Characters (UTF-8 bytes) in a shingle, as many as a 64-bit number holds, and the similarity
-#: in per cent that links two lines.
-SHINGLE, PERCENT = 8, 80
+#: Characters in a shingle, few enough that a short line with one changed letter is still similar,
+#: and the similarity in per cent that links two lines.
+SHINGLE, PERCENT = 5, 80
 #: Signature values: BANDS bands of ROWS values. Lines just at the similarity share a band with
-#: a chance of 1 - (1 - 0.8**4)**14 = 99.9 per cent.
-BANDS, ROWS = 14, 4
+#: a chance of 1 - (1 - 0.8**6)**23 = 99.9 per cent; fewer rows would chain unlike lines together.
+BANDS, ROWS = 23, 6
 SKETCH = 64
 
 
@@ -39,34 +39,50 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, first
 
 
-def _shingle_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the SHINGLE bytes from every position, which are one 64-bit number; zeros follow
-    the last byte."""
-    padded = np.append(data, np.zeros(2 * SHINGLE, np.uint8))
-    count = -(-len(data) // SHINGLE)
-    numbers = np.empty(count * SHINGLE, np.uint64)
-    for i in range(SHINGLE):
-        numbers[i::SHINGLE] = padded[i:i + count * SHINGLE].view(np.uint64)
-    return mix(numbers[:len(data)])
+def _characters(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 characters of texts that begin at `starts`, each as the number that its bytes
+    make, and how many begin before each byte and the end."""
+    first = (data & 0xC0) != 0x80
+    first[starts[starts < len(data)]] = True
+    if first.all():
+        return data.astype(np.uint64), np.arange(len(data) + 1)
+    at = np.flatnonzero(first)
+    sizes = np.diff(np.append(at, len(data)))
+    characters = data[at].astype(np.uint64)
+    for i in range(1, 4):
+        longer = np.flatnonzero(sizes > i)
+        characters[longer] |= data[at[longer] + i].astype(np.uint64) << np.uint64(8 * i)
+    return characters, np.concatenate([[0], np.cumsum(first)])
+
+
+def _shingle_hashes(characters: np.ndarray) -> np.ndarray:
+    """Hash of the SHINGLE characters from every place; zeros follow the last one."""
+    padded = np.append(characters, np.zeros(SHINGLE, np.uint64))
+    hashes = padded[:len(characters)].copy()
+    for i in range(1, SHINGLE):
+        hashes *= np.uint64(BASE)
+        hashes += padded[i:i + len(characters)]
+    return mix(hashes)
 
 
 def line_sets(lines: pa.Array) -> list[np.ndarray]:
     """Sorted distinct hashes of each line's character shingles; a shorter line is one."""
     data, offsets = text_bytes(lines)
-    hashes = _shingle_hashes(data)
+    characters, place = _characters(data, offsets[:-1])
+    hashes, places = _shingle_hashes(characters), place[offsets]
     out = []
-    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+    for i, (a, b) in enumerate(zip(places[:-1], places[1:], strict=True)):
         if b - a >= SHINGLE:
             out.append(distinct(hashes[a:b - SHINGLE + 1]))
         else:
-            whole = hashlib.blake2b(data[a:b].tobytes(), digest_size=8).digest()
+            whole = hashlib.blake2b(data[offsets[i]:offsets[i + 1]].tobytes(), digest_size=8).digest()
             out.append(np.frombuffer(whole, np.uint64)[:b > a])
     return out
 
 
-def _bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Band keys of the lines (starts, ends) of at least SHINGLE bytes each."""
-    short = (_shingle_hashes(data) >> np.uint64(32)).astype(np.uint32)
+def _bands(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Band keys of the lines (starts, ends) of at least SHINGLE characters each."""
+    short = (_shingle_hashes(characters) >> np.uint64(32)).astype(np.uint32)
     edges = np.stack([starts, ends - SHINGLE + 1], axis=1).ravel()
     factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     short = np.append(short, np.uint32(0))
@@ -97,10 +113,12 @@ def describe_lines(docs: DataFrame) -> DataFrame:
                 raw = data.tobytes()
                 digests = b"".join(hashlib.blake2b(raw[a:b], digest_size=8).digest()
                                    for a, b in zip(starts, ends, strict=True))
-                long = ends - starts >= SHINGLE
+                characters, place = _characters(data, starts)
+                begin, end = place[starts], place[ends]
+                long = end - begin >= SHINGLE
                 keys = np.zeros((len(starts), BANDS), np.int64)
                 if long.any():
-                    keys[long] = _bands(data, starts[long], ends[long]).T.view(np.int64)
+                    keys[long] = _bands(characters, begin[long], end[long]).T.view(np.int64)
                 sizes = np.where(long, BANDS, 0)
                 bands = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
@@ -154,8 +172,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id, text, ...) with repeated lines taken out of the texts.
 
-    Lines end at U+000A. Of equal lines and of lines whose sets of 8-byte shingles are similar
-    by 80 per cent or more, the earliest (by doc_id, then place) stays; blank lines always do.
+    Lines end at U+000A. Of equal lines and of lines whose sets of 5-character shingles are
+    similar by 80 per cent or more, the earliest (by doc_id, then place) stays; blank lines
+    always do.
     A text of which no line is left is empty; null texts stay null. All columns are returned,
     with `lines_removed` (replacing a column of that name) at the end. Rows are expected to have
     different doc_ids."""

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.llm.components import connected_components
@@ -144,10 +144,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("line", F.struct("one.doc_id", "one.line_no").alias("at"), "one.bytes",
                 "one.bands", "copies").transform(stored))
     keys = single.select("line", F.explode("bands").alias("key"))
-    # equal lines are one row here, so a key's rows are as many as its different lines
-    same = Window.partitionBy("key")
-    candidates = (keys.select(F.min("line").over(same).alias("a"), F.col("line").alias("b"))
-                  .where("a <> b").distinct())
+    # minima are combined before they are shuffled, so a key that very many lines share is no
+    # single task's work
+    first = (keys.groupBy("key").agg(F.min("line").alias("a"), F.count("*").alias("n"))
+             .where("n > 1").select("key", "a").transform(stored))
+    candidates = (keys.join(first, "key").where("a <> line")
+                  .select("a", F.col("line").alias("b")).distinct())
     groups = candidate_groups(candidates, single.select(F.col("line").alias("id"), "bytes"))
     wanted = (single.select(F.col("line").alias("id"), "at.*").join(groups, "id")
               .groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "id", "tasks"))

@@ -68,15 +68,17 @@ def decode_reading_columns(records: DataFrame, keep: list[str] | None = None) ->
     )
 
 
-def decode_readings(records: DataFrame, where: Column | None = None) -> DataFrame:
+def decode_readings(records: DataFrame, where: Column | None = None,
+                    keep: list[str] | None = None) -> DataFrame:
     """One typed reading per distinct record (topic, partition, offset): rows landed twice
     count once, resent copies at new offsets stay. An optional condition on the decoded
     columns is applied before copies are removed (copies decode alike, so the result is the
     same), which keeps the rows it drops out of the shuffle.
 
-    Columns: topic, partition, offset, id, temperature, humidity, event_time.
+    Columns: topic, partition, offset, the raw columns named in `keep`, id, temperature,
+    humidity, event_time.
     """
-    decoded = decode_reading_columns(records)
+    decoded = decode_reading_columns(records, keep)
     if where is not None:
         decoded = decoded.where(where)
     return decoded.dropDuplicates(RECORD_KEY)
@@ -100,8 +102,8 @@ def decode_alert_columns(records: DataFrame, keep: list[str] | None = None) -> D
     )
 
 
-def decode_alerts(records: DataFrame) -> DataFrame:
-    """One typed alert per distinct alert record, keeping its topic, partition, offset and key
-    text. A NULL, cut-off or non-object value gives NULL in all six alert fields; a field of
+def decode_alerts(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One typed alert per distinct alert record, keeping its topic, partition, offset, key
+    text and the raw columns named in `keep`. A NULL, cut-off or non-object value gives NULL in all six alert fields; a field of
     the wrong JSON type gives NULL in its column only."""
-    return decode_alert_columns(records).dropDuplicates(RECORD_KEY)
+    return decode_alert_columns(records, keep).dropDuplicates(RECORD_KEY)

@@ -6,9 +6,8 @@ an alert, with no priority between rules.
 
 Matching is a band (theta) join of windows with rules. The rule table is hand-edited and
 small, so it is broadcast once its row count has been checked against a limit; the window side
-is never shuffled. Beyond the limit the join switches to an exact equi-join on dyadic blocks
-of the average (see `_dyadic_band_join`), which shuffles but never pairs every window with
-every rule.
+is never shuffled. Beyond the limit an interval index over the rules answers each distinct
+average once, and windows find their rules by average (see `_indexed_band_join`).
 """
 
 from __future__ import annotations
@@ -85,6 +84,13 @@ def fires() -> Column:
     return cond
 
 
+def can_broadcast(rules: DataFrame, limit: int = BROADCAST_RULE_LIMIT) -> bool:
+    """Whether a rule table is small enough to be tested against every row: at most `limit` rules
+    and BROADCAST_RULE_BYTES."""
+    number, text = rules.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("message"), F.lit(0)))).first()
+    return number <= limit and 64 * number + (text or 0) <= BROADCAST_RULE_BYTES
+
+
 def match_rules(windows: DataFrame, rules: DataFrame, *,
                 broadcast_limit: int = BROADCAST_RULE_LIMIT,
                 scale: int = AVERAGE_SCALE) -> DataFrame:
@@ -93,31 +99,34 @@ def match_rules(windows: DataFrame, rules: DataFrame, *,
 
     `rules` must be a bounded (batch) DataFrame. Its size is checked: up to `broadcast_limit`
     rows and BROADCAST_RULE_BYTES it is broadcast and joined by a nested loop on the band condition; above it the
-    exact dyadic equi-join is used. `scale` is the number of decimals of the averages, which
-    the equi-join relies on.
+    exact join through the interval index is used. `scale` is the number of decimals of the
+    averages, which the index relies on.
     """
     rules = rules.withColumnRenamed("id", "rule_id")
-    number, text = rules.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("message"), F.lit(0)))).first()
-    if number <= broadcast_limit and 64 * number + (text or 0) <= BROADCAST_RULE_BYTES:
+    if can_broadcast(rules, broadcast_limit):
         matched = windows.join(F.broadcast(rules), fires(), "inner")
     else:
-        matched = _dyadic_band_join(windows, rules, scale)
+        matched = _indexed_band_join(windows, rules, scale)
     return matched.select(*windows.columns, *rules.columns, *band_flags())
 
 
-# Dyadic band join -------------------------------------------------------------------------
+# Interval index ---------------------------------------------------------------------------
 #
 # Averages are multiples of 10^-scale, so in integer units u = average * 10^scale a strict
 # band (low, high) is the closed integer range [low * 10^scale + 1, high * 10^scale - 1].
 # A closed range splits into at most two aligned blocks per level (a block at level L holds
 # the 2^L integers sharing u >> L), and every value lies in exactly one block per level, so
-# joining (level, u >> L) of each window with the blocks of each band finds every pair whose
+# joining (level, u >> L) of each value with the blocks of each band finds every pair whose
 # value is in the band exactly once. INT bounds times 10^scale stay below 2^41 in magnitude
 # for scale <= 2; values are shifted by 2^42 to make them non-negative.
 
 _SHIFT = 1 << 42
 _LEVELS = 44
 
+# Wide bands share a few blocks, and many windows share an average. Rules are therefore dealt to
+# this many shares, and a value meets each share under a key of its own.
+_SHARES = 32
+
 
 def _band_blocks(low: str, high: str, unit: int) -> Column:
     """Array of (level, block) structs covering the integer range of a strict band; empty when
@@ -144,43 +153,53 @@ def _band_blocks(low: str, high: str, unit: int) -> Column:
     )
 
 
-def _value_blocks(value: str, unit: int) -> Column:
-    """Array of (level, block) structs holding an average, one per level."""
-    u = f"(cast(round(`{value}` * {unit}) AS BIGINT) + {_SHIFT})"
-    return F.expr(
-        f"transform(sequence(0, {_LEVELS - 1}), L -> "
-        f"named_struct('level', L, 'block', shiftright({u}, L)))"
-    )
+def _by_metric(of_metric) -> Column:
+    """One row per metric and element of the array `of_metric(metric)`: a struct of metric, item."""
+    def tagged(index: int, items: Column) -> Column:
+        return F.transform(items, lambda item: F.struct(F.lit(index).alias("metric"), item.alias("item")))
 
+    return F.explode(F.concat(*[tagged(i, of_metric(m)) for i, m in enumerate(METRICS)])).alias("_in")
 
-def _tagged(blocks: Column, metric: int) -> Column:
-    """Blocks tagged with the index of their metric, without NULL blocks."""
-    tagged = F.transform(blocks, lambda b: F.struct(
-        F.lit(metric).alias("metric"), b["level"].alias("level"), b["block"].alias("block")))
-    return F.filter(tagged, lambda b: b["block"].isNotNull())
 
-
-def _dyadic_band_join(windows: DataFrame, rules: DataFrame, scale: int) -> DataFrame:
-    """Band join as one equi-join on (metric, level, block), reading each side once. Each
-    firing pair is kept once, from the first metric whose band matches, so no deduplication
-    is needed and identical rules each keep their own row."""
+def _indexed_band_join(windows: DataFrame, rules: DataFrame, scale: int) -> DataFrame:
+    """Band join through equi-joins only. The distinct averages are matched with the rules' blocks
+    once; windows then find their rules by average. (A stream, whose micro-batches close few
+    windows, looks its averages up directly.) Each firing pair is kept once, from the first
+    metric whose band matches, so identical rules each keep their own row."""
     unit = 10**scale
-    wb = windows.select("*", F.explode(F.concat(*[
-        _tagged(_value_blocks(m.average, unit), i) for i, m in enumerate(METRICS)])).alias("_wb"))
-    rb = rules.select("*", F.explode(F.concat(*[
-        _tagged(_band_blocks(m.low, m.high, unit), i) for i, m in enumerate(METRICS)])).alias("_rb"))
-    joined = wb.join(rb, (F.col("_wb.metric") == F.col("_rb.metric"))
-                     & (F.col("_wb.level") == F.col("_rb.level"))
-                     & (F.col("_wb.block") == F.col("_rb.block")))
+    share = F.pmod(F.xxhash64(*rules.columns), F.lit(_SHARES)).cast("int").alias("_share")
+    bands = rules.select(F.struct(*rules.columns).alias("_rule"), share, _by_metric(
+        lambda m: _band_blocks(m.low, m.high, unit))).select(
+        "_rule", "_share", F.col("_in.metric").alias("_metric"), F.col("_in.item.level").alias("_level"),
+        F.col("_in.item.block").alias("_block"))
+    levels = [r[0] for r in bands.select("_level").distinct().collect()]
+    averages = windows.select(F.struct(*windows.columns).alias("_window"), _by_metric(
+        lambda m: F.array(F.round(F.col(m.average) * unit).cast("long")))).select(
+        "_window", F.col("_in.metric").alias("_metric"), F.col("_in.item").alias("_value")
+    ).where(F.col("_value").isNotNull())
+    shares = F.explode(F.array(*map(F.lit, range(_SHARES)))).alias("_share")
+
+    def with_rules(values: DataFrame) -> DataFrame:
+        # dealt by share, so that an average is spread also where Spark broadcasts the rules
+        dealt = values.select("*", shares).repartition("_metric", "_value", "_share")
+        at_levels = F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("_level")
+        return dealt.select("*", at_levels).withColumn(
+            "_block", F.expr(f"shiftright(_value + {_SHIFT}, _level)")).join(
+            bands, ["_metric", "_level", "_block", "_share"])
+
+    if windows.isStreaming:
+        found = with_rules(averages)
+    else:
+        known = with_rules(averages.select("_metric", "_value").distinct()).select(
+            "_metric", "_value", "_share", "_rule")
+        found = averages.select("*", shares).join(known, ["_metric", "_value", "_share"])
     # A pair matching on several metrics is kept only where it matched its first metric.
-    first_match = None
+    first_match = F.lit(False)
+    earlier = F.lit(False)
     for i, m in enumerate(METRICS):
-        earlier = [in_band(e.average, e.low, e.high) for e in METRICS[:i]]
-        keep = F.col("_wb.metric") == i
-        for e in earlier:
-            keep = keep & ~e
-        first_match = keep if first_match is None else first_match | keep
-    return joined.where(first_match).select(*windows.columns, *rules.columns)
+        first_match = first_match | ((F.col("_metric") == i) & ~earlier)
+        earlier = earlier | in_band(m.average, m.low, m.high)
+    return found.select("_metric", "_window.*", "_rule.*").where(first_match)
 
 
 def to_alerts(matches: DataFrame) -> DataFrame:

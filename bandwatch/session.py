@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -39,3 +39,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     system = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return system.exists(jpath) and system.getFileStatus(jpath).isDirectory()
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """`frame` written as a table in the shared folder and read again, for results that several
+    later steps need: its rows are computed once and don't depend on the executors that made them."""
+    path = run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

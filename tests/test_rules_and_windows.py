@@ -117,7 +117,7 @@ def test_alerts_of_default_rules(spark):
     assert routes.count("temperature_alerts") == 3 and routes.count("humidity_alerts") == 3
 
 
-def test_dyadic_join_equals_broadcast_join(spark):
+def test_indexed_join_equals_broadcast_join(spark):
     rnd = random.Random(7)
     bound = lambda: rnd.choice([None, -999, rnd.randint(-120, 120), rnd.randint(-2**31, 2**31 - 1)])
     rule_rows = [(i, bound(), bound(), bound(), bound(), rnd.randint(1, 5), rnd.choice(["a", "b"]))
@@ -129,9 +129,9 @@ def test_dyadic_join_equals_broadcast_join(spark):
         "win_start timestamp, win_end timestamp, avg_temp double, avg_hum double")
     cleaned = clean_rules(rules(spark, rule_rows))
     broadcast = match_rules(windows, cleaned)
-    dyadic = match_rules(windows, cleaned, broadcast_limit=0)
+    indexed = match_rules(windows, cleaned, broadcast_limit=0)
     key = lambda df: sorted(tuple(r) for r in df.collect())
-    assert key(dyadic) == key(broadcast)
+    assert key(indexed) == key(broadcast)
     assert broadcast.count() > 0
 
 

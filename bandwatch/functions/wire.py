@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A sensor key: optional surrounding white space, at most one double quote on each side,
+# A sensor key: optional surrounding white space of any kind, at most one double quote on each side,
 # then a signed decimal integer.
-_KEY_PATTERN = r'^\s*"?\s*([+-]?[0-9]+)\s*"?\s*$'
+_KEY_PATTERN = r'(?U)^\s*"?\s*([+-]?[0-9]+)\s*"?\s*$'
 
 # A finite decimal number, optionally with an exponent (the form JSON numbers are written in).
 _NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -62,7 +62,9 @@ def epoch_seconds(text: Column | str) -> Column:
     """Epoch seconds written as a finite decimal number, as a DECIMAL, so that nothing is
     rounded up to the next second; NULL for other text (NaN, dates, words)."""
     t = _col(text)
-    return F.when(t.rlike(_NUMBER_PATTERN), F.trim(t).try_cast("decimal(38,18)"))
+    # the cast would round a fraction of more than 18 digits, perhaps up to the next second
+    cut = F.when(F.length(t) > 28, F.regexp_replace(t, r"(\.[0-9]{18})[0-9]+", "$1")).otherwise(t)
+    return F.when(t.rlike(_NUMBER_PATTERN), F.trim(cut).try_cast("decimal(38,18)"))
 
 
 def seconds_to_timestamp(seconds: Column | str) -> Column:

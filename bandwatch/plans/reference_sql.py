@@ -168,6 +168,13 @@ SELECT win_start, win_end, avg_temp, avg_hum, code, message FROM matches""" + _C
 HUMIDITY_ALERTS_SQL = with_ctes(READINGS_CTE, windows_cte(60, 30), RULES_CTE, MATCHES_CTE) + """
 SELECT win_start, win_end, avg_temp, avg_hum, code, message FROM matches""" + _CLOSED + " AND hum_match"
 
+# Republished readings have a sensor id and an event time; the others drop out.
+ALERT_TOPICS_ROUNDTRIP_SQL = with_ctes(
+    READINGS_CTE.replace("readings AS (", "all_readings AS ("),
+    "readings AS (SELECT * FROM all_readings WHERE id IS NOT NULL AND event_time IS NOT NULL)",
+    windows_cte(60, 30), RULES_CTE, MATCHES_CTE, ROUTED_CTE) + """
+SELECT route AS topic, win_start, win_end, avg_temp, avg_hum, code, message FROM routed""" + _CLOSED
+
 CLOSED_WINDOWS_SQL = WINDOW_AVERAGES_SQL + _CLOSED
 
 ALERT_BACKFILL_DAY_SQL = ALERT_BACKFILL_SQL + """

@@ -10,17 +10,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bandwatch.operators.encode import encode_readings
 from bandwatch.operators.rules import to_alerts
 from bandwatch.operators.windows import WINDOW_AVERAGE_COLUMNS
-from bandwatch.plans.backfill import ALERT_TABLE, SENSOR_TABLE, published_alerts, rules_of
+from bandwatch.plans.backfill import (
+    ALERT_TABLE,
+    SENSOR_TABLE,
+    published_alerts,
+    readings_of,
+    rules_of,
+)
 from bandwatch.schemas import (
+    ALERT_COLUMNS,
     ALERT_TOPICS,
     COMBINED_ROUTE,
     HUMIDITY_ROUTE,
+    READINGS_TOPIC,
     TEMPERATURE_ROUTE,
 )
 from bandwatch.session import run_dir
-from bandwatch.sources.sinks import Destination, read_destination
+from bandwatch.sources.sinks import (
+    Destination,
+    read_destination,
+    stream_destination,
+    write_records,
+)
 from bandwatch.sources.tables import stream_records
 from bandwatch.streaming.alerts import (
     alert_matches,
@@ -163,3 +177,19 @@ def live_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.processAllAvailable()
     query.stop()
     return read_view(spark, f"{work}/rows", view.schema, latest_only=True)
+
+
+def alert_topics_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole flow, each stage reading only what the one before published: readings republished
+    to their topic, the alert job from there to the three alert topics, and the listener on
+    those. Returns the alerts that the listener delivered, with their topic."""
+    work = run_dir(spark, "alert_topics_roundtrip")
+    readings, alerts = Destination.files(f"{work}/readings"), Destination.files(f"{work}/alerts")
+    write_records(encode_readings(readings_of(spark, tables_dir)), readings)
+    options = {"trigger": AVAILABLE_NOW, "dedupe": False, "state_partitions": state_partitions(spark)}
+    start_alert_job(stream_destination(spark, readings, [READINGS_TOPIC]), rules_of(spark, tables_dir),
+                    alerts, f"{work}/alert-job", **options).awaitTermination()
+    listened = stream_destination(spark, alerts, ALERT_TOPICS)
+    start_alert_feed(listened, f"{work}/delivered", f"{work}/listener", **options).awaitTermination()
+    return spark.read.schema(feed_schema(listened)).parquet(f"{work}/delivered").select(
+        "topic", *ALERT_COLUMNS)

@@ -7,9 +7,11 @@ Both take the same (topic, key, value) records, so a job can be pointed at eithe
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bandwatch.session import path_exists
@@ -72,3 +74,14 @@ def read_destination(spark: SparkSession, destination: Destination,
         return spark.createDataFrame([], DESTINATION_SCHEMA)
     df = spark.read.schema(DESTINATION_SCHEMA).parquet(destination.path)
     return df if topic is None else df.where(df.topic == topic)
+
+
+def stream_destination(spark: SparkSession, destination: Destination,
+                       topics: Iterable[str]) -> DataFrame:
+    """Some topics of a file destination read together as one record stream, from their earliest
+    record. A folder keeps no positions, so partition and offset are NULL: operators that tell
+    records apart by them need `dedupe=False`."""
+    stream = spark.readStream.schema(DESTINATION_SCHEMA).parquet(destination.path)
+    return stream.where(F.col("topic").isin(list(topics))).select(
+        "key", "value", "topic", F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"))

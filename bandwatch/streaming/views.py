@@ -40,19 +40,19 @@ def _batch_writer(path: str | None, show: bool = False):
     return write
 
 
-def live_readings(records: DataFrame, horizon: str | None = None) -> DataFrame:
+def live_readings(records: DataFrame, horizon: str | None = None, dedupe: bool = True) -> DataFrame:
     """Every decoded reading of a record stream, NULL fields included, one per distinct record;
     lateness removes nothing from this view."""
-    return distinct_readings(records, horizon).select(
+    return distinct_readings(records, horizon, dedupe).select(
         "id", "temperature", "humidity", "event_time")
 
 
 def running_window_averages(records: DataFrame, *, length: str = WINDOW_LENGTH,
                             slide: str = WINDOW_SLIDE, scale: int = AVERAGE_SCALE,
-                            horizon: str | None = None) -> DataFrame:
+                            horizon: str | None = None, dedupe: bool = True) -> DataFrame:
     """Running averages of every window seen so far; in complete mode late readings still
     count and no window is ever dropped."""
-    readings = distinct_readings(records, horizon)
+    readings = distinct_readings(records, horizon, dedupe)
     windowed = readings.where(F.col("event_time").isNotNull()).select(
         F.window("event_time", length, slide).alias("window"), *[m.reading for m in METRICS])
     return averages_from_sums(window_sums(windowed), scale)

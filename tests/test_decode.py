@@ -30,6 +30,7 @@ def test_reading_fields_and_bad_input(spark):
         (b'"12"', b'{"temperature":3,"humidity":4,"event_time":1704067241'),
         (b'"13"', b'{"temperature":3,"humidity":4,"event_time":1e20}'),
         (b'"14"', b'{"event_time":"2024-01-01T00:00:00Z","temperature":2e1}'),
+        ('\u00a0"15"\u2003'.encode(), b'{"event_time":"1704067242.' + b"9" * 25 + b'"}'),
     ]
     assert _decode(spark, pairs) == [
         (123456, 21, 55, at(29)),
@@ -47,6 +48,7 @@ def test_reading_fields_and_bad_input(spark):
         (12, None, None, None),
         (13, 3, 4, None),
         (14, None, None, None),
+        (15, None, None, at(42)),
     ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (streams.closed_windows, reference_sql.CLOSED_WINDOWS_SQL),
     (streams.alert_preview, reference_sql.ALERT_STREAM_SQL),
     (streams.alert_stream_continuous, reference_sql.ALERT_STREAM_SQL),
+    (streams.alert_topics_roundtrip, reference_sql.ALERT_TOPICS_ROUNDTRIP_SQL),
     (streams.alert_feed, reference_sql.DECODED_ALERTS_SQL),
     (streams.reading_replay_stream, reference_sql.READING_REPLAY_SQL),
     (streams.live_readings_view, reference_sql.LIVE_READINGS_SQL),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bandwatch.llm.digest_index import exact_duplicates
 from bandwatch.llm.mixing import words_taken
 from bandwatch.llm.near_documents import near_duplicate_documents
 from bandwatch.llm.near_lines import deduplicate_lines
@@ -13,6 +16,7 @@ from bandwatch.llm.personal_data import find_personal_data
 from bandwatch.llm.quality import resample
 from bandwatch.llm.repeated_passages import remove_repeated_passages
 from bandwatch.llm.simhash import edited_fingerprints
+from bandwatch.llm.token_alignment import align_tokens
 from bandwatch.llm.web_archives import read_archives, write_archives
 from bandwatch.session import run_dir
 
@@ -71,3 +75,17 @@ def web_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in all documents."""
     return find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    documents, _ = align_tokens(_table(spark, tables_dir, "documents"),
+                                os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                os.path.join(folder, "piece_bpe_32k.model"))
+    return documents
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with equal texts, one of which is kept."""
+    return exact_duplicates(_table(spark, tables_dir, "documents"))

@@ -16,6 +16,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ REMEMBERED = 250_000
 
 # Characters that count as white space in Unicode.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WHITE_CHARACTERS = {chr(i) for i in range(0x3001) if re.match(f"[{_WHITE}]", chr(i))}
 _RUN = re.compile(f"[{_WHITE}] ")
 _BEFORE_SPACE = re.compile(f"(?<=[^{_WHITE}])(?= )")
 
@@ -83,24 +85,36 @@ class Aligner:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[str | None] = []
-        self.counts = np.zeros((0, 4), np.int64)
-        self.starts = np.zeros(1, np.int64)
+        # the first entry stands for pieces whose bytes a tokenizer doesn't give back
+        self.groups: list[str | None] = [None]
+        self.counts = np.zeros((1, 4), np.int64)
+        self.starts = np.zeros(2, np.int64)
         self.pairs = np.zeros((0, 2), np.int64)
 
     def learn(self, new: list[str]) -> None:
-        """Align pieces all at once. Per piece: its groups as text (None if a tokenizer doesn't give
-        its bytes back), the numbers of tokens, groups and links, and its linked pairs."""
-        ids_a = self.a.encode_ordinary_batch(new, num_threads=1)
+        """Align pieces all at once and remember, for each, its groups as text, its numbers of tokens,
+        groups and links, and its linked pairs."""
+        # pieces that end with a character can be read as one text, as both cut before a space
+        new = sorted(new, key=lambda piece: piece[-1] in _WHITE_CHARACTERS)
+        joined = sum(piece[-1] not in _WHITE_CHARACTERS for piece in new)
+        ids_a = self.a.encode_ordinary("".join(new[:joined]))
+        for piece in new[joined:]:
+            ids_a += self.a.encode_ordinary(piece)
         ids_b = [ids if piece != " " else [self.space] for piece, ids in
                  zip(new, self.b.encode([p[1:] for p in new], num_threads=1), strict=True)]
-        whole = np.array([b"".join(map(self.bytes_b.__getitem__, ids)) == piece.encode()
-                          for piece, ids in zip(new, ids_b, strict=True)])
-        n_a = np.array([len(ids) for ids in ids_a]) * whole
-        n_b = np.array([len(ids) for ids in ids_b]) * whole
-        a, b = (np.array([i for ids, ok in zip(side, whole, strict=True) if ok for i in ids], np.int64)
-                for side in (ids_a, ids_b))
+        n_b = np.array(list(map(len, ids_b)))
+        given = b"".join(map(self.bytes_b.__getitem__, chain.from_iterable(ids_b)))
+        if given != "".join(new).encode():
+            changed = [piece for piece, ids in zip(new, ids_b, strict=True)
+                       if b"".join(map(self.bytes_b.__getitem__, ids)) != piece.encode()]
+            self.known.update(dict.fromkeys(changed, 0))
+            if len(changed) < len(new):
+                self.learn(list(set(new).difference(changed)))
+            return
+        a, b = (np.array(ids, np.int64) for ids in (ids_a, list(chain.from_iterable(ids_b))))
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        last_b = np.cumsum(n_b) - 1
+        n_a = np.diff(np.searchsorted(ends_a, ends_b[last_b]) + 1, prepend=0)
         # between two neighbouring cuts lies exactly one pair of overlapping tokens
         cuts = np.union1d(ends_a, ends_b)
         groups = np.intersect1d(ends_a, ends_b, assume_unique=True)
@@ -108,17 +122,16 @@ class Aligner:
         group_a, group_b = np.searchsorted(groups, ends_a), np.searchsorted(groups, ends_b)
         owner = np.repeat(np.arange(len(new)), n_a)  # the piece of each token of the first side
         n_links = np.bincount(owner[link_a], minlength=len(new))
-        last_a = np.append(group_a[1:] != group_a[:-1], True)[:len(a)]
-        last_b = np.append(group_b[1:] != group_b[:-1], True)[:len(b)] * 1
-        last_b[np.cumsum(n_b)[whole] - 1] = 2
+        closes_a = np.append(group_a[1:] != group_a[:-1], True)
+        closes_b = np.append(group_b[1:] != group_b[:-1], True) * 1
+        closes_b[last_b] = 2
         text = np.empty(len(a) + len(b), np.int64)
-        text[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + last_a * len(self.same)
+        text[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + closes_a * len(self.same)
         text[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = (
-            b + 2 * len(self.same) + last_b * len(self.bytes_b))
-        texts = iter("".join(map(self.written.__getitem__, text.tolist())).split("\n"))
+            b + 2 * len(self.same) + closes_b * len(self.bytes_b))
         first = len(self.groups)
-        self.groups += [next(texts) if ok else None for ok in whole.tolist()]
-        n_groups = np.bincount(owner[last_a], minlength=len(new))
+        self.groups += "".join(map(self.written.__getitem__, text.tolist())).split("\n")[:-1]
+        n_groups = np.bincount(owner[closes_a], minlength=len(new))
         self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, n_links], axis=1)])
         self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(n_links))
         self.pairs = np.concatenate([self.pairs, np.stack([a[link_a], b[link_b]], axis=1)])
@@ -133,7 +146,7 @@ class Aligner:
             self._forget()
             new = set().union(*cut)
         if new:
-            self.learn(sorted(new))
+            self.learn(list(new))
         find, written = self.known.__getitem__, self.groups
         numbers = [list(map(find, own)) for own in cut]
         groups = []
@@ -146,8 +159,8 @@ class Aligner:
         doc = np.repeat(np.arange(len(texts)), sizes)
         piece = np.array([n for own in numbers for n in own], np.int64)
         counts = np.stack([np.bincount(doc, self.counts[piece, k], len(texts)) for k in range(4)], axis=1)
-        both, times = np.unique(doc * max(len(self.groups), 1) + piece, return_counts=True)
-        doc, piece = np.divmod(both, max(len(self.groups), 1))
+        both, times = np.unique(doc * len(self.groups) + piece, return_counts=True)
+        doc, piece = np.divmod(both, len(self.groups))
         links = self.starts[piece + 1] - self.starts[piece]
         at = np.arange(links.sum()) + np.repeat(self.starts[piece] - np.cumsum(links) + links, links)
         pair = self.pairs[at, 0] * len(self.bytes_b) + self.pairs[at, 1]

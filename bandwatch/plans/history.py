@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandwatch.operators import sensors, thresholds
 from bandwatch.operators.comparison import backtest_rules, reconcile_alerts
-from bandwatch.operators.decode import decode_readings
+from bandwatch.operators.decode import decode_alerts, decode_readings
+from bandwatch.operators.deliveries import delivery_delays
 from bandwatch.operators.incidents import INCIDENT_COLUMNS, incidents
 from bandwatch.operators.influence import sensor_influence
 from bandwatch.operators.lateness import late_readings
-from bandwatch.operators.rules import clean_rules
+from bandwatch.operators.rules import clean_rules, match_rules
 from bandwatch.operators.windows import window_averages
 from bandwatch.plans.backfill import (
+    ALERT_TABLE,
     SENSOR_TABLE,
     decoded_alerts,
     matches_of,
@@ -21,6 +24,7 @@ from bandwatch.plans.backfill import (
     rules_of,
 )
 from bandwatch.schemas import RULE_SOURCE_SCHEMA
+from bandwatch.session import stored
 from bandwatch.sources.tables import read_records
 
 # A rule table to try: dry, wet, cold and hot, each with one band. Columns as in the rule table.
@@ -61,3 +65,26 @@ def rule_change_backtest(spark: SparkSession, tables_dir: str, proposed: DataFra
         proposed = spark.createDataFrame(PROPOSED_RULES, RULE_SOURCE_SCHEMA)
     return backtest_rules(window_averages(readings_of(spark, tables_dir)),
                           rules_of(spark, tables_dir), clean_rules(proposed))
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sensor fell silent for more than half an hour, and for how long."""
+    return sensors.sensor_outages(readings_of(spark, tables_dir))
+
+
+def incident_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each incident, the sensors whose own averages lie inside the rule's band."""
+    rules = rules_of(spark, tables_dir)
+    readings = stored(readings_of(spark, tables_dir, F.col("event_time").isNotNull()), "readings")
+    found = incidents(match_rules(window_averages(readings), rules))
+    return sensors.incident_sensors(found, readings, rules)
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often every possible temperature and humidity band would have fired."""
+    return thresholds.threshold_sweep(window_averages(readings_of(spark, tables_dir)))
+
+
+def alert_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after their window alerts were published, per topic and hour."""
+    return delivery_delays(decode_alerts(read_records(spark, tables_dir, ALERT_TABLE), ["timestamp"]))

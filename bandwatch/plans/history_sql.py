@@ -120,3 +120,69 @@ ids AS (SELECT id FROM rules UNION SELECT id FROM after_rules)""") + """
 SELECT id AS rule_id, count(*) FILTER (WHERE before) AS before, count(*) FILTER (WHERE after) AS after,
        count(*) FILTER (WHERE after AND NOT before) AS gained, count(*) FILTER (WHERE before AND NOT after) AS lost
 FROM ids LEFT JOIN fired ON rule_id = id GROUP BY id"""
+
+SENSOR_OUTAGES_SQL = with_ctes(READINGS_CTE, r"""
+ordered AS (
+  SELECT id, event_time AS silent_from, lead(event_time) OVER (PARTITION BY id ORDER BY event_time) AS silent_until
+  FROM readings WHERE event_time IS NOT NULL
+),
+stretches AS (
+  SELECT *, CAST(epoch(coalesce(silent_until, (SELECT max(event_time) FROM readings))) - epoch(silent_from) AS BIGINT) AS seconds
+  FROM ordered WHERE id IS NOT NULL
+)""") + """
+SELECT id, silent_from, silent_until, seconds FROM stretches WHERE seconds > 1800"""
+
+INCIDENT_SENSORS_SQL = with_ctes(*_MATCHES, INCIDENTS_CTE, r"""
+reported AS (
+  SELECT i.rule_id, i.started, r.id, count(*) AS readings, sum(temperature) AS st, count(temperature) AS nt,
+         sum(humidity) AS sh, count(humidity) AS nh
+  FROM incidents i JOIN readings r ON r.event_time >= i.started AND r.event_time < i.ended
+  WHERE r.id IS NOT NULL GROUP BY ALL
+),
+averaged AS (
+  SELECT *, count(*) OVER (PARTITION BY rule_id, started) AS reporting,
+         CASE WHEN nt > 0 THEN CAST(sign(st) * ((abs(st) * 200 + nt) // (2 * nt)) AS DOUBLE) / 100 END AS avg_temp,
+         CASE WHEN nh > 0 THEN CAST(sign(sh) * ((abs(sh) * 200 + nh) // (2 * nh)) AS DOUBLE) / 100 END AS avg_hum
+  FROM reported
+)""") + """
+SELECT a.rule_id, a.started, a.id, a.readings, a.avg_temp, a.avg_hum, a.reporting
+FROM averaged a JOIN rules r ON r.id = a.rule_id
+ AND ((a.avg_temp > r.temperature_min AND a.avg_temp < r.temperature_max)
+   OR (a.avg_hum > r.humidity_min AND a.avg_hum < r.humidity_max))"""
+
+THRESHOLD_SWEEP_SQL = with_ctes(READINGS_CTE, windows_cte(60, 30), r"""
+measured AS (
+  SELECT 'temperature' AS metric, win_start, avg_temp AS value FROM windows
+  UNION ALL SELECT 'humidity', win_start, avg_hum FROM windows
+),
+followed AS (
+  SELECT m.metric, m.value, p.value AS before
+  FROM measured m LEFT JOIN measured p ON p.metric = m.metric AND p.win_start = m.win_start - INTERVAL 30 SECOND
+),
+bands AS (
+  SELECT 'temperature' AS metric, CAST(l AS INTEGER) AS low, CAST(h AS INTEGER) AS high
+  FROM range(-100, 101) a(l), range(-100, 101) b(h) WHERE l < h
+  UNION ALL SELECT 'humidity', CAST(l AS INTEGER), CAST(h AS INTEGER) FROM range(0, 101) a(l), range(0, 101) b(h) WHERE l < h
+)""") + """
+SELECT b.metric, low, high, count(value) AS windows,
+       count(value) FILTER (WHERE NOT coalesce(before > low AND before < high, false)) AS incidents
+FROM bands b LEFT JOIN followed f ON f.metric = b.metric AND value > low AND value < high
+GROUP BY b.metric, low, high"""
+
+ALERT_DELIVERY_DELAYS_SQL = f"""
+WITH decoded AS ({DECODED_ALERTS_SQL}),
+delivered AS (
+  SELECT d.topic, win_start, win_end, code, message, min(a.published) AS published, count(*) AS records
+  FROM decoded d JOIN (SELECT DISTINCT topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS published
+                       FROM alert_records) a USING (topic, "partition", "offset")
+  WHERE win_end IS NOT NULL GROUP BY ALL
+),
+delayed AS (
+  SELECT topic, date_trunc('hour', win_end) AS hour, records, (epoch_us(published) - epoch_us(win_end)) / 1e6 AS delay
+  FROM delivered
+),
+ranked AS (SELECT *, cume_dist() OVER (PARTITION BY topic, hour ORDER BY delay) AS share FROM delayed)
+SELECT topic, hour, count(*) AS alerts, CAST(sum(records) - count(*) AS BIGINT) AS repeats,
+       min(delay) FILTER (WHERE share >= 0.5) AS median_delay, min(delay) FILTER (WHERE share >= 0.95) AS p95_delay,
+       max(delay) AS max_delay
+FROM ranked GROUP BY topic, hour"""

@@ -11,6 +11,7 @@ from bandwatch.operators.incidents import DAY, consecutive_runs, incidents
 from bandwatch.operators.influence import sensor_influence
 from bandwatch.operators.lateness import late_readings
 from bandwatch.operators.rules import clean_rules, match_rules
+from bandwatch.operators.sensors import incident_sensors, sensor_outages
 from bandwatch.plans import history, history_sql
 from helpers import assert_same_rows, duck_rows, spark_rows
 from records import BASE, DEFAULT_RULES, at, rules
@@ -21,6 +22,10 @@ JOBS = [
     (history.alert_incidents, history_sql.ALERT_INCIDENTS_SQL),
     (history.alert_records_reconciliation, history_sql.ALERT_RECORDS_RECONCILIATION_SQL),
     (history.rule_change_backtest, history_sql.RULE_CHANGE_BACKTEST_SQL),
+    (history.sensor_outages, history_sql.SENSOR_OUTAGES_SQL),
+    (history.incident_sensors, history_sql.INCIDENT_SENSORS_SQL),
+    (history.threshold_sweep, history_sql.THRESHOLD_SWEEP_SQL),
+    (history.alert_delivery_delays, history_sql.ALERT_DELIVERY_DELAYS_SQL),
 ]
 
 WINDOW_TYPES = "win_start timestamp, win_end timestamp, avg_temp double, avg_hum double"
@@ -156,3 +161,23 @@ def test_many_wide_bands_are_spread_over_tasks(spark):
     sizes = [r[1] for r in tasks]
     assert sum(sizes) == sum(100_000 if i % 5 == 0 else 96_000 for i in range(20))
     assert max(sizes) < sum(sizes) / 2
+
+
+def test_sensors_of_an_incident_over_whole_days(spark):
+    start, days = 86_400 - 90, 3
+    incident = spark.createDataFrame([(3, at(start), at(start + days * 86_400))], "rule_id int, started timestamp, ended timestamp")
+    table = clean_rules(rules(spark, DEFAULT_RULES))
+    inside = [(1, t, None, at(s)) for s, t in ((start, -10), (100_000, 10), (start + days * 86_400 - 1, 20))]
+    outside = [(1, 90, None, at(start - 1)), (1, 90, None, at(start + days * 86_400)), (3, 5, None, at(0))]
+    hot = [(2, 60, 50, at(200_000)), (None, 0, 50, at(200_000))]
+    readings = spark.createDataFrame(inside + outside + hot, "id int, temperature int, humidity int, event_time timestamp")
+    found = incident_sensors(incident, readings, table).collect()
+    assert [tuple(r) for r in found] == [(3, at(start), 1, 3, 6.67, None, 2)]
+
+
+def test_outages_of_exactly_half_an_hour_do_not_count(spark):
+    times = [(1, 0), (1, 1800), (1, 3601), (1, 3601), (2, 5401), (2, 100), (None, 5402)]
+    readings = spark.createDataFrame([(i, at(t)) for i, t in times], "id int, event_time timestamp")
+    found = sensor_outages(readings).orderBy("id", "silent_from").collect()
+    assert [tuple(r) for r in found] == [(1, at(1800), at(3601), 1801), (1, at(3601), None, 1801),
+                                         (2, at(100), at(5401), 5301)]

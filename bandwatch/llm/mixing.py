@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandwatch.llm.tables import stored
+from bandwatch.llm.tables import stored, with_found, with_text
 from bandwatch.llm.text_arrays import mix
 
 #: Words in a block, and blocks in an output shard.
@@ -173,11 +173,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     runs = (mixed.groupBy("doc_id", "pass").agg(
         F.sum("words").alias("words"), F.sort_array(F.collect_list(F.struct("first", "words")))
         .alias("runs")).join(sized.select("doc_id", "size"), "doc_id")
-        .select(F.col("doc_id").alias("taken_id"), F.expr(
+        .select(F.col("doc_id").alias("found_id"), F.expr(
             "CASE WHEN words < size THEN runs END").alias("runs")))
-    cut = F.expr(r"""CASE WHEN runs IS NULL THEN text ELSE array_join(flatten(transform(
-        array(regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*', 0)),
+    cut = F.expr(r"""CASE WHEN runs IS NULL THEN doc.text ELSE array_join(flatten(transform(
+        array(regexp_extract_all(doc.text, '[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*', 0)),
         words -> flatten(transform(runs, r -> slice(words, int(r.first) + 1, int(r.words)))))), '')
         END""")
-    return (docs.join(runs, F.col("doc_id") == F.col("taken_id")).withColumn("text", cut)
-            .drop("taken_id", "runs"))
+    return with_found(docs, runs).select(*with_text(docs, cut))

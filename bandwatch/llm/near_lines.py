@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.similar_sets import candidate_groups, exact_links
-from bandwatch.llm.tables import stored
+from bandwatch.llm.tables import discard, stored, stored_at, with_found, with_text
 from bandwatch.llm.text_arrays import BASE, SPACE, distinct, mix, slices, text_bytes
 
 #: Characters in a shingle, few enough that a short line with one changed letter is still similar,
@@ -137,12 +137,15 @@ def describe_lines(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove, as rows (doc_id, line_no): those that equal or nearly equal an earlier
     line, directly or through other lines."""
-    described = describe_lines(docs).transform(stored)
-    single = (described.groupBy("line").agg(
+    banded, folder = stored_at(describe_lines(docs))
+    single = (banded.groupBy("line").agg(
         F.min(F.struct("doc_id", "line_no", "bytes", "bands")).alias("one"),
         F.count("*").alias("copies"))
         .select("line", F.struct("one.doc_id", "one.line_no").alias("at"), "one.bytes",
                 "one.bands", "copies").transform(stored))
+    # band keys are by far the largest part; from here on only different lines have them
+    described = banded.select("doc_id", "line_no", "line").transform(stored)
+    discard(banded, folder)
     keys = single.select("line", F.explode("bands").alias("key"))
     # minima are combined before they are shuffled, so a key that very many lines share is no
     # single task's work
@@ -180,11 +183,11 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     A text of which no line is left is empty; null texts stay null. All columns are returned,
     with `lines_removed` (replacing a column of that name) at the end. Rows are expected to have
     different doc_ids."""
-    removed = repeated_lines(docs).groupBy(F.col("doc_id").alias("removed_from")).agg(
+    removed = repeated_lines(docs).groupBy(F.col("doc_id").alias("found_id")).agg(
         F.collect_set("line_no").alias("removed"))
-    text = F.expr("""CASE WHEN removed IS NULL THEN text ELSE array_join(
-        filter(split(text, '\n'), (line, i) -> NOT array_contains(removed, i)), '\n') END""")
-    return (docs.drop("lines_removed").join(removed, F.col("doc_id") == F.col("removed_from"), "left")
-            .withColumn("text", text)
-            .withColumn("lines_removed", F.coalesce(F.size("removed"), F.lit(0)).cast("long"))
-            .drop("removed_from", "removed"))
+    text = F.expr("""CASE WHEN removed IS NULL THEN doc.text ELSE array_join(transform(
+        array(split(doc.text, '\n')), lines -> transform(
+            array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]))[0], '\n') END""")
+    docs = docs.drop("lines_removed")
+    return with_found(docs, removed, "left").select(
+        *with_text(docs, text), F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("lines_removed"))

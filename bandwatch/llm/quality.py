@@ -83,7 +83,8 @@ def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     known = (labels.where("quality = 1 AND coalesce(toxic, 0) = 0")
              .select(F.col("doc_id").alias("labelled")).distinct()
              .orderBy(F.xxhash64("labelled"), "labelled").limit(MOST_LABELLED))
-    sums = (docs.join(F.broadcast(known), F.col("doc_id") == F.col("labelled"), "left")
+    sums = (docs.select("doc_id", "text")
+            .join(F.broadcast(known), F.col("doc_id") == F.col("labelled"), "left")
             .select("text", F.col("labelled").isNotNull().alias("good"))
             .mapInArrow(count, "bucket int, n long")
             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bandwatch.session import run_dir
 
@@ -13,6 +14,11 @@ def stored(frame: DataFrame) -> DataFrame:
     """`frame` written as a table in the shared folder and read again. Its rows are computed once,
     later steps don't depend on the executors that made them, and Spark removes the step's shuffle
     files as soon as the table is written."""
+    return stored_at(frame)[0]
+
+
+def stored_at(frame: DataFrame) -> tuple[DataFrame, str]:
+    """The same, with the folder of the table, which `discard` takes once nothing reads it any more."""
     spark = frame.sparkSession
     path = run_dir(spark, "step")
     before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
@@ -21,4 +27,22 @@ def stored(frame: DataFrame) -> DataFrame:
         frame.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), path
+
+
+def discard(frame: DataFrame, path: str) -> None:
+    """Delete the table that `stored_at` wrote in this run."""
+    spark = frame.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def with_found(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """`docs` as one column `doc` beside the columns of `found` (found_id, ...) for the same doc_id, so
+    that no column of `docs` can be mistaken for one of `found`."""
+    return docs.select(F.struct("*").alias("doc")).join(found, F.col("doc.doc_id") == F.col("found_id"), how)
+
+
+def with_text(docs: DataFrame, text: Column) -> list[Column]:
+    """The columns of `docs`, taken from the column `doc` of `with_found`, with another text."""
+    return [(text if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.llm.tables import stored
-from bandwatch.llm.text_arrays import prefix_sums, slices, substring_hashes, text_bytes
+from bandwatch.llm.text_arrays import distinct, prefix_sums, slices, substring_hashes, text_bytes
 
 #: Bytes of a repeated string.
 LENGTH = 100
@@ -184,11 +184,11 @@ def remove_repeated_passages(docs: DataFrame, *, with_text: bool = False) -> Dat
     dealt_kinds = {"bucket": pa.int32(), "block": pa.int64(), "hashes": pa.binary()}
 
     def cover_ranks(block: _Block, row: dict) -> list[dict]:
-        return _dealt(block.block, np.unique(block.hashes(block.cover(), COVERED)), buckets)
+        return _dealt(block.block, distinct(block.hashes(block.cover(), COVERED)), buckets)
 
     def suffixes(turn: int) -> Callable[[_Block, dict], list[dict]]:
         return lambda block, row: _dealt(
-            block.block, np.unique(block.hashes(block.tied(row["shared"], buckets), LENGTH)),
+            block.block, distinct(block.hashes(block.tied(row["shared"], buckets), LENGTH)),
             buckets, turn, TURNS)
 
     def cut(block: _Block, row: dict) -> list[dict]:

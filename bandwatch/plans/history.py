@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwatch.operators import sensors, thresholds
+from bandwatch.operators import corrections, sensors, thresholds
 from bandwatch.operators.comparison import backtest_rules, reconcile_alerts
 from bandwatch.operators.decode import decode_alerts, decode_readings
 from bandwatch.operators.deliveries import delivery_delays
@@ -24,7 +24,7 @@ from bandwatch.plans.backfill import (
     rules_of,
 )
 from bandwatch.schemas import RULE_SOURCE_SCHEMA
-from bandwatch.session import stored
+from bandwatch.session import run_dir, stored
 from bandwatch.sources.tables import read_records
 
 # A rule table to try: dry, wet, cold and hot, each with one band. Columns as in the rule table.
@@ -88,3 +88,16 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long after their window alerts were published, per topic and hour."""
     return delivery_delays(decode_alerts(read_records(spark, tables_dir, ALERT_TABLE), ["timestamp"]))
+
+
+def alert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each hourly load of readings changed in the published alerts. The loads of one ingest day
+    are applied at a time, as they would be when catching up after a break."""
+    records = read_records(spark, tables_dir, SENSOR_TABLE)
+    rules, store = rules_of(spark, tables_dir), run_dir(spark, "alert-store")
+    day = F.floor(F.unix_seconds("timestamp") / 86_400)
+    for (number,) in records.select(day.alias("day")).distinct().orderBy("day").collect():
+        start, end = (F.timestamp_seconds(F.lit((number + i) * 86_400)) for i in (0, 1))
+        landed = records.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+        corrections.apply_loads(store, decode_readings(landed, F.col("event_time").isNotNull(), ["timestamp"]), rules)
+    return corrections.published_corrections(spark, store)

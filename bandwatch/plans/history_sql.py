@@ -186,3 +186,37 @@ SELECT topic, hour, count(*) AS alerts, CAST(sum(records) - count(*) AS BIGINT)
        min(delay) FILTER (WHERE share >= 0.5) AS median_delay, min(delay) FILTER (WHERE share >= 0.95) AS p95_delay,
        max(delay) AS max_delay
 FROM ranked GROUP BY topic, hour"""
+
+# Every load judges all readings landed so far again.
+ALERT_CORRECTIONS_SQL = with_ctes(READINGS_CTE, RULES_CTE, r"""
+hourly AS (SELECT *, CAST(date_trunc('hour', ingest_ts) AS TIMESTAMP) AS hour FROM readings),
+loads AS (SELECT hour AS loaded, lag(hour) OVER (ORDER BY hour) AS previous FROM (SELECT DISTINCT hour FROM hourly)),
+assigned AS (
+  SELECT hour, (CAST(floor(epoch(event_time) / 30.0) AS BIGINT) - i) * 30 AS ws, temperature, humidity
+  FROM hourly, range(2) g(i) WHERE event_time IS NOT NULL
+),
+landed AS (
+  SELECT loaded, ws, sum(temperature) AS st, count(temperature) AS nt, sum(humidity) AS sh, count(humidity) AS nh
+  FROM loads JOIN assigned ON hour <= loaded GROUP BY loaded, ws
+),
+states AS (
+  SELECT loaded, make_timestamp(ws * 1000000) AS win_start,
+         CASE WHEN nt > 0 THEN CAST(sign(st) * ((abs(st) * 200 + nt) // (2 * nt)) AS DOUBLE) / 100 END AS avg_temp,
+         CASE WHEN nh > 0 THEN CAST(sign(sh) * ((abs(sh) * 200 + nh) // (2 * nh)) AS DOUBLE) / 100 END AS avg_hum
+  FROM landed
+),
+alerts AS (
+  SELECT s.*, r.id AS rule_id FROM states s JOIN rules r
+    ON (avg_temp > temperature_min AND avg_temp < temperature_max)
+    OR (avg_hum > humidity_min AND avg_hum < humidity_max)
+),
+before AS (SELECT l.loaded, a.* EXCLUDE (loaded) FROM alerts a JOIN loads l ON l.previous = a.loaded),
+compared AS (
+  SELECT loaded, win_start, rule_id,
+         CASE WHEN b.rule_key IS NULL THEN 'raised' WHEN a.rule_key IS NULL THEN 'withdrawn'
+              WHEN a.avg_temp IS DISTINCT FROM b.avg_temp OR a.avg_hum IS DISTINCT FROM b.avg_hum THEN 'revised' END AS action
+  FROM (SELECT *, rule_id AS rule_key FROM alerts) a
+  FULL JOIN (SELECT *, rule_id AS rule_key FROM before) b USING (loaded, win_start, rule_id)
+)""") + """
+SELECT loaded, win_start, rule_id, action, s.avg_temp, s.avg_hum, r.code, r.message
+FROM compared JOIN states s USING (loaded, win_start) JOIN rules r ON r.id = rule_id WHERE action IS NOT NULL"""

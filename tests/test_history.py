@@ -26,6 +26,7 @@ JOBS = [
     (history.incident_sensors, history_sql.INCIDENT_SENSORS_SQL),
     (history.threshold_sweep, history_sql.THRESHOLD_SWEEP_SQL),
     (history.alert_delivery_delays, history_sql.ALERT_DELIVERY_DELAYS_SQL),
+    (history.alert_corrections, history_sql.ALERT_CORRECTIONS_SQL),
 ]
 
 WINDOW_TYPES = "win_start timestamp, win_end timestamp, avg_temp double, avg_hum double"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.operators import corrections, sensors, thresholds
+from bandwatch.operators.calibration import sensor_offsets
 from bandwatch.operators.comparison import backtest_rules, reconcile_alerts
 from bandwatch.operators.decode import decode_alerts, decode_readings
 from bandwatch.operators.deliveries import delivery_delays
@@ -101,3 +102,8 @@ def alert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
         landed = records.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
         corrections.apply_loads(store, decode_readings(landed, F.col("event_time").isNotNull(), ["timestamp"]), rules)
     return corrections.published_corrections(spark, store)
+
+
+def sensor_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each sensor reads above or below the rest of the building."""
+    return sensor_offsets(readings_of(spark, tables_dir, F.col("id").isNotNull() & F.col("event_time").isNotNull()))

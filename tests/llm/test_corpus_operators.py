@@ -4,6 +4,7 @@ empty, repeated and long texts, an empty table and a column whose name the opera
 import base64
 import hashlib
 import io
+import math
 import random
 import re
 import zipfile
@@ -109,6 +110,17 @@ def test_near_vectors_of_a_large_cluster(spark):
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate(linked.tolist()))
 
 
+def test_near_vectors_linked_in_a_chain(spark):
+    # neighbours are 10 degrees apart; the middle ones each have a lower neighbour on the other side
+    chain = [1, 3, 4, 2]
+    rows = [(i, [math.cos(math.radians(10 * k)), math.sin(math.radians(10 * k))], 0)
+            for k, i in enumerate(chain)]
+    found = near_duplicate_vectors(spark.createDataFrame(
+        rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        1: (1, 1), 3: (2, 1), 4: (2, 1), 2: (1, 1)}
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 

@@ -38,6 +38,9 @@ from bandwatch.schemas import (
 from bandwatch.sources.sinks import Destination, stream_records_to
 from bandwatch.streaming.triggers import start, with_trigger
 
+#: Offsets of a log partition whose readings of one window are kept together.
+BLOCK = 1024
+
 
 def watermarked_windows(records: DataFrame, *, delay: str = WATERMARK_DELAY,
                         length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE,
@@ -61,9 +64,13 @@ def watermarked_windows(records: DataFrame, *, delay: str = WATERMARK_DELAY,
     if dedupe:
         # Copies of a record are collapsed by an aggregation, which combines them in each task
         # before the shuffle, so even a record landed a huge number of times sends at most one
-        # row per task; its state expires with the window, like the window's own.
-        windowed = windowed.groupBy("window", *RECORD_KEY).agg(
-            *[F.first(m.reading).alias(m.reading) for m in METRICS])
+        # entry per task; its state expires with the window, like the window's own. Neighbouring
+        # records of a log share a row of state, which costs far less than a row for each.
+        values = F.struct("offset", *[m.reading for m in METRICS])
+        windowed = (windowed.withColumn("block", F.expr(f"offset div {BLOCK}"))
+                    .groupBy("window", "topic", "partition", "block")
+                    .agg(F.collect_set(values).alias("found"))
+                    .select("window", "topic", "partition", F.inline("found")))
     return windowed
 
 

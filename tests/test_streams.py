@@ -56,6 +56,21 @@ def test_late_readings_are_dropped_per_window(spark, tmp_path):
     assert got == {(at(-30), 11.67), (at(0), 11.67), (at(60), 85.0)}
 
 
+def test_neighbouring_records_share_state(spark, tmp_path):
+    source = str(tmp_path / "source")
+    rows = _batch(range(300), 0)
+    _land(source, "a.parquet", rows + rows[:100], 1_700_000_000)
+    query = (closed_window_averages(stream_record_folder(spark, source)).writeStream
+             .format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "chk")).outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    held = [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert max(held) == 11  # one row for each window, not for each reading
+    got = {r.win_start: r.avg_temp for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got[at(0)] == 29.5 and got[at(30)] == 59.5
+
+
 def test_restart_resumes_without_repeating_alerts(spark, tmp_path):
     source = str(tmp_path / "source")
     # Made-up readings: hot at first (rule 104), then cold (rule 103).

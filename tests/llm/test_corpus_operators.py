@@ -110,6 +110,11 @@ def test_near_vectors_of_a_large_cluster(spark):
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate(linked.tolist()))
 
 
+def test_near_documents_are_joined_without_broadcasts(docs):
+    found = near_duplicate_documents(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_vectors_linked_in_a_chain(spark):
     # neighbours are 10 degrees apart; the middle ones each have a lower neighbour on the other side
     chain = [1, 3, 4, 2]

@@ -20,11 +20,17 @@ _SUMS = [f"{m.name}_{part}" for m in METRICS for part in ("sum", "count")]
 
 
 def averages_without_each_sensor(readings: DataFrame, length: str = WINDOW_LENGTH,
-                                 slide: str = WINDOW_SLIDE, scale: int = AVERAGE_SCALE) -> DataFrame:
+                                 slide: str = WINDOW_SLIDE, scale: int = AVERAGE_SCALE,
+                                 partitions: int | None = None) -> DataFrame:
     """One row per window and sensor with readings in it: id, win_start, the window's rounded
     averages, and the same without that sensor (`<average>_without`), NULL if no value remains.
-    Readings without an id belong to no sensor and always stay in."""
+    Readings without an id belong to no sensor and always stay in.
+
+    A sensor seldom reports twice in a window, so there are about as many sums as readings.
+    `partitions`, when given, is the number of partitions that they are dealt to."""
     windowed = sliding_window(readings, length, slide, keep=["id", *[m.reading for m in METRICS]])
+    if partitions:
+        windowed = windowed.repartition(partitions, "window", "id")
     own = windowed.groupBy("window", "id").agg(*[
         aggregate(m.reading).alias(f"{m.name}_{part}")
         for m in METRICS for part, aggregate in (("sum", F.sum), ("count", F.count))])
@@ -43,12 +49,14 @@ def _fires(suffix: str):
 
 
 def sensor_influence(readings: DataFrame, rules: DataFrame,
-                     broadcast_limit: int = BROADCAST_RULE_LIMIT) -> DataFrame:
+                     broadcast_limit: int = BROADCAST_RULE_LIMIT,
+                     partitions: int | None = None) -> DataFrame:
     """Per sensor id: the windows holding its readings, and among them the (window, rule) pairs
     that fire only with the sensor (caused) and only without it (hidden). Rules count by id.
+    `partitions` as in `averages_without_each_sensor`.
 
     Columns: id, windows, caused, hidden."""
-    pairs = averages_without_each_sensor(readings)
+    pairs = averages_without_each_sensor(readings, partitions=partitions)
     if can_broadcast(rules, broadcast_limit):
         # One more row, the only one without an id, goes with every pair. So the same pass counts
         # the windows of sensors that change nothing.

@@ -28,6 +28,9 @@ from bandwatch.schemas import RULE_SOURCE_SCHEMA
 from bandwatch.session import run_dir, stored
 from bandwatch.sources.tables import read_records
 
+#: Readings whose sums for each sensor and window one task holds in memory.
+PARTITION_READINGS = 250_000
+
 # A rule table to try: dry, wet, cold and hot, each with one band. Columns as in the rule table.
 PROPOSED_RULES = [
     (1, "0", "40", None, None, 101, "dry"),
@@ -39,7 +42,9 @@ PROPOSED_RULES = [
 
 def sensor_alert_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor, the alerts that fire only because of it and those that it keeps from firing."""
-    return sensor_influence(readings_of(spark, tables_dir), rules_of(spark, tables_dir))
+    records = read_records(spark, tables_dir, SENSOR_TABLE).count()
+    return sensor_influence(readings_of(spark, tables_dir), rules_of(spark, tables_dir),
+                            partitions=max(spark.sparkContext.defaultParallelism, records // PARTITION_READINGS))
 
 
 def late_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,6 +113,7 @@ def test_influence_is_the_same_through_the_interval_index(spark):
     table = clean_rules(rules(spark, DEFAULT_RULES + [(5, 30, 70, 0, 20, 1, None), (6, 9, 1, None, 3, 1, "off")]))
     tested = spark_rows(sensor_influence(readings, table))
     assert tested == spark_rows(sensor_influence(readings, table, broadcast_limit=0))
+    assert tested == spark_rows(sensor_influence(readings, table, partitions=3))
     assert sum(row[2] + row[3] for row in tested) > 0
 
 

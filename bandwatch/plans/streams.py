@@ -3,7 +3,7 @@
 Each job reads a landed table as a stream, runs the streaming operator to its destination
 with a checkpoint in a fresh folder under the shared checkpoint folder, stops once the
 available input is drained, and returns what the destination holds. Each new checkpoint gets
-one state partition per core of the cluster.
+one state partition per core of the cluster, or more where one micro-batch takes a large table.
 """
 
 from __future__ import annotations
@@ -28,14 +28,14 @@ from bandwatch.schemas import (
     READINGS_TOPIC,
     TEMPERATURE_ROUTE,
 )
-from bandwatch.session import run_dir
+from bandwatch.session import run_dir, stored_bytes
 from bandwatch.sources.sinks import (
     Destination,
     read_destination,
     stream_destination,
     write_records,
 )
-from bandwatch.sources.tables import stream_records
+from bandwatch.sources.tables import stream_records, table_path
 from bandwatch.streaming.alerts import (
     alert_matches,
     closed_window_averages,
@@ -58,11 +58,22 @@ from bandwatch.streaming.views import (
 )
 
 
+#: Bytes of a landed table whose readings share a partition of state.
+BACKLOG_BYTES = 16 << 20
+
+
 def state_partitions(spark: SparkSession) -> int:
     """State partitions for a new checkpoint: one per core of the cluster."""
     return spark.sparkContext.defaultParallelism
 
 
+def backlog_partitions(spark: SparkSession, tables_dir: str) -> int:
+    """State partitions for a new checkpoint whose micro-batches take a large part of the sensor
+    table: enough that what one task sorts and keeps doesn't grow with the table."""
+    landed = stored_bytes(spark, table_path(tables_dir, SENSOR_TABLE))
+    return max(state_partitions(spark), -(-landed // BACKLOG_BYTES))
+
+
 def _run_alert_job(spark: SparkSession, tables_dir: str, name: str, routes, *,
                    trigger: str | None = AVAILABLE_NOW, with_route: bool = False) -> DataFrame:
     work = run_dir(spark, name)
@@ -70,7 +81,7 @@ def _run_alert_job(spark: SparkSession, tables_dir: str, name: str, routes, *,
     query = start_alert_job(
         stream_records(spark, tables_dir, SENSOR_TABLE), rules_of(spark, tables_dir),
         destination, f"{work}/checkpoint", routes=routes, trigger=trigger,
-        state_partitions=state_partitions(spark),
+        state_partitions=backlog_partitions(spark, tables_dir),
     )
     if trigger == AVAILABLE_NOW:
         query.awaitTermination()
@@ -115,7 +126,7 @@ def closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     writer = (stream.writeStream.format("parquet").option("path", f"{work}/windows")
               .option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
               .trigger(availableNow=True))
-    query = start(writer, spark, state_partitions(spark))
+    query = start(writer, spark, backlog_partitions(spark, tables_dir))
     query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{work}/windows").select(*WINDOW_AVERAGE_COLUMNS)
 
@@ -128,7 +139,7 @@ def alert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     matches = alert_matches(stream_records(spark, tables_dir, SENSOR_TABLE), rules)
     alerts = to_alerts(matches)
     query = start_preview(alerts, f"{work}/checkpoint", f"{work}/rows",
-                          state_partitions=state_partitions(spark))
+                          state_partitions=backlog_partitions(spark, tables_dir))
     query.awaitTermination()
     return read_view(spark, f"{work}/rows", alerts.schema)
 

@@ -28,7 +28,7 @@ from bandwatch.schemas import (
     READINGS_TOPIC,
     TEMPERATURE_ROUTE,
 )
-from bandwatch.session import run_dir, stored_bytes
+from bandwatch.session import file_splits, run_dir, stored_bytes
 from bandwatch.sources.sinks import (
     Destination,
     read_destination,
@@ -58,7 +58,8 @@ from bandwatch.streaming.views import (
 )
 
 
-#: Bytes of a landed table whose readings share a partition of state.
+#: Bytes of a landed table that one task decodes and collects at once where a micro-batch takes a large
+#: part of it, and whose readings share a partition of state.
 BACKLOG_BYTES = 16 << 20
 
 
@@ -138,9 +139,9 @@ def alert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = fixed_rules(rules_of(spark, tables_dir), f"{work}/checkpoint")
     matches = alert_matches(stream_records(spark, tables_dir, SENSOR_TABLE), rules)
     alerts = to_alerts(matches)
-    query = start_preview(alerts, f"{work}/checkpoint", f"{work}/rows",
-                          state_partitions=backlog_partitions(spark, tables_dir))
-    query.awaitTermination()
+    with file_splits(spark, BACKLOG_BYTES):
+        start_preview(alerts, f"{work}/checkpoint", f"{work}/rows",
+                      state_partitions=backlog_partitions(spark, tables_dir)).awaitTermination()
     return read_view(spark, f"{work}/rows", alerts.schema)
 
 

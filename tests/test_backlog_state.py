@@ -5,6 +5,7 @@ import os
 import pytest
 
 from bandwatch.plans import streams
+from bandwatch.session import SPLIT_CONF
 
 
 class Started(Exception):
@@ -23,3 +24,19 @@ def test_state_partitions_grow_with_the_table(spark, odd_dir, monkeypatch):
         with pytest.raises(Started) as found:
             streams.closed_windows(spark, odd_dir)
         assert found.value.args == (expected,)
+
+
+@pytest.mark.parametrize("query", [
+    "alert_preview",
+])
+def test_a_task_reads_a_bounded_part_of_the_table(spark, odd_dir, monkeypatch, query):
+    def started(*args, **options):
+        raise Started(spark.conf.get(SPLIT_CONF))
+
+    for name in ("start", "start_alert_job", "start_preview"):
+        monkeypatch.setattr(streams, name, started)
+    before = spark.conf.get(SPLIT_CONF)
+    with pytest.raises(Started) as found:
+        getattr(streams, query)(spark, odd_dir)
+    assert found.value.args == (str(streams.BACKLOG_BYTES),)
+    assert spark.conf.get(SPLIT_CONF) == before

@@ -79,16 +79,17 @@ def _run_alert_job(spark: SparkSession, tables_dir: str, name: str, routes, *,
                    trigger: str | None = AVAILABLE_NOW, with_route: bool = False) -> DataFrame:
     work = run_dir(spark, name)
     destination = Destination.files(f"{work}/destination")
-    query = start_alert_job(
-        stream_records(spark, tables_dir, SENSOR_TABLE), rules_of(spark, tables_dir),
-        destination, f"{work}/checkpoint", routes=routes, trigger=trigger,
-        state_partitions=backlog_partitions(spark, tables_dir),
-    )
-    if trigger == AVAILABLE_NOW:
-        query.awaitTermination()
-    else:
-        query.processAllAvailable()
-        query.stop()
+    with file_splits(spark, BACKLOG_BYTES):
+        query = start_alert_job(
+            stream_records(spark, tables_dir, SENSOR_TABLE), rules_of(spark, tables_dir),
+            destination, f"{work}/checkpoint", routes=routes, trigger=trigger,
+            state_partitions=backlog_partitions(spark, tables_dir),
+        )
+        if trigger == AVAILABLE_NOW:
+            query.awaitTermination()
+        else:
+            query.processAllAvailable()
+            query.stop()
     return published_alerts(spark, destination, with_route=with_route)
 
 

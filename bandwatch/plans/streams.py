@@ -128,8 +128,8 @@ def closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     writer = (stream.writeStream.format("parquet").option("path", f"{work}/windows")
               .option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
               .trigger(availableNow=True))
-    query = start(writer, spark, backlog_partitions(spark, tables_dir))
-    query.awaitTermination()
+    with file_splits(spark, BACKLOG_BYTES):
+        start(writer, spark, backlog_partitions(spark, tables_dir)).awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{work}/windows").select(*WINDOW_AVERAGE_COLUMNS)
 
 

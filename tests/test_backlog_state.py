@@ -29,6 +29,7 @@ def test_state_partitions_grow_with_the_table(spark, odd_dir, monkeypatch):
 @pytest.mark.parametrize("query", [
     "alert_preview",
     "alert_stream",
+    "closed_windows",
 ])
 def test_a_task_reads_a_bounded_part_of_the_table(spark, odd_dir, monkeypatch, query):
     def started(*args, **options):

@@ -31,6 +31,7 @@ def test_state_partitions_grow_with_the_table(spark, odd_dir, monkeypatch):
     "alert_stream",
     "closed_windows",
     "routed_alert_stream",
+    "temperature_alerts",
 ])
 def test_a_task_reads_a_bounded_part_of_the_table(spark, odd_dir, monkeypatch, query):
     def started(*args, **options):
